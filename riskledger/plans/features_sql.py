@@ -2,15 +2,19 @@
 standard tables. Each constant states in plain SQL what the job of the same name
 returns; the tests run both and compare."""
 
-# Rate factors, and the log with its TWD amount, parsed hour and same-owner flag.
-CONVERTED_CTE = """
+# One multiplication factor to TWD per currency code.
+FX_CTE = """
 WITH fx AS (
     SELECT currency,
            CASE unit WHEN 'per_1' THEN twd WHEN 'per_100' THEN twd / 100 ELSE 1.0 END AS factor
     FROM fx_rates
     UNION ALL
     SELECT 'TWD', 1.0 WHERE NOT EXISTS (SELECT 1 FROM fx_rates WHERE currency = 'TWD')
-),
+)
+"""
+
+# The log with its TWD amount, parsed hour and same-owner flag.
+CONVERTED_CTE = FX_CTE + """,
 t AS (
     SELECT tr.*,
            CASE WHEN isnan(tr.txn_amt) THEN NULL ELSE tr.txn_amt END * coalesce(fx.factor, 1.0) AS amt_twd,
