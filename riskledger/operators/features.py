@@ -9,7 +9,8 @@ one account in one task:
 * (account, channel): distinct channels and the most frequent channel;
 * (account, day): gaps between transfer days and the trailing 7/30/90-day activity,
   where a window per account spans at most one row per active day;
-* (account, amount): the exact median behind the big-amount rule.
+* (account, amount): the exact median behind the big-amount rule, ranked with
+  range-partitioned prefix sums so a hub's amounts are spread over tasks.
 
 Two semantics are offered. ``bulk`` is the batch feature build. ``on_demand`` is the
 per-account scoring form: legs come from ``account_legs(..., self_loop_once=True)``,
@@ -22,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskledger.operators.ranks import prefix_sums
 from riskledger.schemas import FEATURE_COLUMNS, RECENT_WINDOWS
 
 BULK = "bulk"
@@ -234,19 +236,42 @@ def trailing_activity(legs: DataFrame, windows: tuple[int, ...] = RECENT_WINDOWS
 
 # ---------------------------------------------------------------- (account, amount)
 
+def exact_medians(per_amount: DataFrame) -> DataFrame:
+    """Exact median of ``amt_twd`` per account from (acct, amt_twd, _n) counts.
+
+    Ranks come from ``prefix_sums``, which cuts an account with many distinct amounts
+    across tasks; the median is the value at 0-based rank (n - 1) // 2, averaged with
+    the value at n // 2 when n is even.
+    """
+    ranked = prefix_sums(per_amount, ["acct"], "amt_twd", ["_n"])
+    lo = F.floor((F.col("_n_total") - F.lit(1)) / F.lit(2))
+    hi = F.floor(F.col("_n_total") / F.lit(2))
+
+    def holds(rank):
+        return (F.col("_n_before") <= rank) & (rank < F.col("_n_before") + F.col("_n"))
+
+    picked = ranked.groupBy("acct").agg(
+        F.max(F.when(holds(lo), F.col("amt_twd"))).alias("_lo"),
+        F.max(F.when(holds(hi), F.col("amt_twd"))).alias("_hi"),
+    )
+    return picked.select("acct", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias("_median"))
+
+
 def _big_amount_counts(legs: DataFrame, semantics: str, deviations: DataFrame) -> DataFrame:
     per_amount = (
         legs.where(F.col("amt_twd").isNotNull())
         .groupBy("acct", "amt_twd")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    medians = per_amount.groupBy("acct").agg(F.percentile("amt_twd", 0.5, F.col("_n")).alias("_median"))
+    medians = exact_medians(per_amount)
     std = F.col("amt_twd_std")
     spread = F.coalesce(std, F.lit(0.0)) if semantics == BULK else std
     limits = medians.join(deviations.select("acct", "amt_twd_std"), "acct").select(
         "acct", (F.col("_median") + F.lit(BIG_AMOUNT_K) * spread).alias("_limit")
     )
     big = F.when(F.col("amt_twd") >= F.col("_limit"), F.col("_n")).otherwise(F.lit(0))
+    # One row per account on the small side; a hub's many amount rows on the big side
+    # are split by AQE's skew-join handling when the limits are too many to broadcast.
     return per_amount.join(limits, "acct").groupBy("acct").agg(F.sum(big).alias("big_amt_count_twd"))
 
 
