@@ -236,14 +236,7 @@ def trailing_activity(legs: DataFrame, windows: tuple[int, ...] = RECENT_WINDOWS
 
 # ---------------------------------------------------------------- (account, amount)
 
-def exact_medians(per_amount: DataFrame) -> DataFrame:
-    """Exact median of ``amt_twd`` per account from (acct, amt_twd, _n) counts.
-
-    Ranks come from ``prefix_sums``, which cuts an account with many distinct amounts
-    across tasks; the median is the value at 0-based rank (n - 1) // 2, averaged with
-    the value at n // 2 when n is even.
-    """
-    ranked = prefix_sums(per_amount, ["acct"], "amt_twd", ["_n"])
+def _medians_of_ranked(ranked: DataFrame) -> DataFrame:
     lo = F.floor((F.col("_n_total") - F.lit(1)) / F.lit(2))
     hi = F.floor(F.col("_n_total") / F.lit(2))
 
@@ -257,13 +250,25 @@ def exact_medians(per_amount: DataFrame) -> DataFrame:
     return picked.select("acct", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias("_median"))
 
 
+def exact_medians(per_amount: DataFrame) -> DataFrame:
+    """Exact median of ``amt_twd`` per account from (acct, amt_twd, _n) counts.
+
+    Ranks come from ``prefix_sums``, which cuts an account with many distinct amounts
+    across tasks; the median is the value at 0-based rank (n - 1) // 2, averaged with
+    the value at n // 2 when n is even.
+    """
+    return _medians_of_ranked(prefix_sums(per_amount, ["acct"], "amt_twd", ["_n"]))
+
+
 def _big_amount_counts(legs: DataFrame, semantics: str, deviations: DataFrame) -> DataFrame:
     per_amount = (
         legs.where(F.col("amt_twd").isNotNull())
         .groupBy("acct", "amt_twd")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    medians = exact_medians(per_amount)
+    # The ranked rows are materialised once and serve both the median and the count.
+    ranked = prefix_sums(per_amount, ["acct"], "amt_twd", ["_n"])
+    medians = _medians_of_ranked(ranked)
     std = F.col("amt_twd_std")
     spread = F.coalesce(std, F.lit(0.0)) if semantics == BULK else std
     limits = medians.join(deviations.select("acct", "amt_twd_std"), "acct").select(
@@ -272,7 +277,7 @@ def _big_amount_counts(legs: DataFrame, semantics: str, deviations: DataFrame) -
     big = F.when(F.col("amt_twd") >= F.col("_limit"), F.col("_n")).otherwise(F.lit(0))
     # One row per account on the small side; a hub's many amount rows on the big side
     # are split by AQE's skew-join handling when the limits are too many to broadcast.
-    return per_amount.join(limits, "acct").groupBy("acct").agg(F.sum(big).alias("big_amt_count_twd"))
+    return ranked.join(limits, "acct").groupBy("acct").agg(F.sum(big).alias("big_amt_count_twd"))
 
 
 def big_amount_count(legs: DataFrame, semantics: str = BULK) -> DataFrame:

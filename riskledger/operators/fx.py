@@ -21,11 +21,13 @@ def fx_factors(fx_rates: DataFrame) -> DataFrame:
     factor = F.lit(1.0)
     for unit, divisor in reversed(list(UNIT_DIVISORS.items())):
         factor = F.when(F.col("unit") == unit, F.col("twd") / F.lit(divisor)).otherwise(factor)
-    table = fx_rates.select(F.col("currency"), factor.cast("double").alias("factor"))
+    table = fx_rates.select(F.col("currency"), factor.cast("double").alias("factor"), F.lit(0).alias("_rank"))
     base = fx_rates.sparkSession.range(1).select(
-        F.lit(BASE_CURRENCY).alias("currency"), F.lit(1.0).alias("factor")
+        F.lit(BASE_CURRENCY).alias("currency"), F.lit(1.0).alias("factor"), F.lit(1).alias("_rank")
     )
-    return table.unionByName(base.join(table, "currency", "left_anti"))
+    # A row of the table wins over the added base row.
+    both = table.unionByName(base)
+    return both.groupBy("currency").agg(F.min_by("factor", "_rank").alias("factor"))
 
 
 def with_amt_twd(txns: DataFrame, factors: DataFrame, keep_factor: bool = False) -> DataFrame:

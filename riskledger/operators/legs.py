@@ -26,19 +26,9 @@ LEG_COLUMNS = [
 ]
 
 
-def _leg(acct: str, partner: str, is_out, is_in):
-    return F.struct(
-        F.col(acct).alias("acct"),
-        F.col(partner).alias("partner"),
-        is_out.cast("int").alias("is_out"),
-        is_in.cast("int").alias("is_in"),
-        F.col("amt_twd").alias("amt_twd"),
-        F.col("txn_date").alias("txn_date"),
-        hour_of(F.col("txn_time")).alias("hour"),
-        self_flag(F.col("is_self_txn")).alias("self_flag"),
-        F.col("channel_type").alias("channel_type"),
-        F.col("currency_type").alias("currency_type"),
-    )
+# Direction codes of a leg: the sender's outgoing leg, the receiver's incoming leg, and
+# the single leg of a self-loop counted once (both directions).
+OUT, IN, BOTH = 1, 0, 2
 
 
 def account_legs(converted: DataFrame, self_loop_once: bool = False) -> DataFrame:
@@ -49,14 +39,28 @@ def account_legs(converted: DataFrame, self_loop_once: bool = False) -> DataFram
     dropped. With ``self_loop_once`` a self-loop (from_acct = to_acct) yields a single
     leg that is both incoming and outgoing, which is how on-demand features count it;
     otherwise it yields two legs.
+
+    Only a direction code is exploded; every other leg column is computed after the
+    explode from the row's own columns, so a job that uses a few leg columns reads
+    only those columns of the log.
     """
-    one, zero = F.lit(1), F.lit(0)
-    out_leg = _leg("from_acct", "to_acct", one, zero)
-    in_leg = _leg("to_acct", "from_acct", zero, one)
     if self_loop_once:
         loop = F.coalesce(F.col("from_acct") == F.col("to_acct"), F.lit(False))
-        both_leg = _leg("from_acct", "to_acct", one, one)
-        legs = F.when(loop, F.array(both_leg)).otherwise(F.array(out_leg, in_leg))
+        codes = F.when(loop, F.array(F.lit(BOTH))).otherwise(F.array(F.lit(OUT), F.lit(IN)))
     else:
-        legs = F.array(out_leg, in_leg)
-    return converted.select(F.inline(legs)).where(F.col("acct").isNotNull())
+        codes = F.array(F.lit(OUT), F.lit(IN))
+    exploded = converted.select("*", F.explode(codes).alias("_dir"))
+    incoming = F.col("_dir") == IN
+    legs = exploded.select(
+        F.when(incoming, F.col("to_acct")).otherwise(F.col("from_acct")).alias("acct"),
+        F.when(incoming, F.col("from_acct")).otherwise(F.col("to_acct")).alias("partner"),
+        (F.col("_dir") != IN).cast("int").alias("is_out"),
+        (F.col("_dir") != OUT).cast("int").alias("is_in"),
+        F.col("amt_twd"),
+        F.col("txn_date"),
+        hour_of(F.col("txn_time")).alias("hour"),
+        self_flag(F.col("is_self_txn")).alias("self_flag"),
+        F.col("channel_type"),
+        F.col("currency_type"),
+    )
+    return legs.where(F.col("acct").isNotNull())
