@@ -309,33 +309,124 @@ def _all_accounts(legs: DataFrame, part: DataFrame, fills: dict[str, Column]) ->
     )
 
 
+def _day_grain(legs: DataFrame) -> DataFrame:
+    """One row per (account, day) carrying every decomposable partial the features need.
+
+    Null days form their own row, so account totals stay complete. The per-day sum of
+    squared deviations comes from Spark's numerically stable ``var_pop``.
+    """
+    amt = F.col("amt_twd")
+    return legs.groupBy("acct", "txn_date").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(amt).alias("_na"),
+        F.sum(amt).alias("_s"),
+        F.max(amt).alias("_mx"),
+        (F.var_pop(amt) * F.count(amt)).alias("_m2"),
+        F.sum("is_in").alias("_in"),
+        F.sum("is_out").alias("_out"),
+        F.sum(F.when(F.col("is_in") == 1, amt)).alias("_in_s"),
+        F.sum(F.when(F.col("is_out") == 1, amt)).alias("_out_s"),
+        F.sum("hour").alias("_hs"),
+        F.count("hour").alias("_hn"),
+        F.count_if(F.col("hour").between(0, NIGHT_LAST_HOUR)).alias("_night"),
+        F.sum("self_flag").alias("_fs"),
+        F.count("self_flag").alias("_fn"),
+        F.count_if(F.col("currency_type") == TWD).alias("_twd"),
+        F.count_if(F.col("currency_type") == USD).alias("_usd"),
+    )
+
+
+def _from_day_grain(days: DataFrame, semantics: str, windows: tuple[int, ...] = RECENT_WINDOWS) -> DataFrame:
+    """Account-grain, gap and trailing-window features from the (account, day) rows.
+
+    Windows here run per account over at most one row per active day. The sample
+    deviation merges per-day parts with Chan's formula:
+    M2 = Σ M2_d + Σ n_d (mean_d - mean)².
+    """
+    acct = Window.partitionBy("acct")
+    dated = F.col("txn_date").isNotNull()
+    in_order = Window.partitionBy("acct").orderBy(F.asc_nulls_last("txn_date"))
+    mean_all = F.sum("_s").over(acct) / F.sum("_na").over(acct)
+    spread = F.when(F.col("_na") > 0, F.col("_m2") + F.col("_na") * F.pow(F.col("_s") / F.col("_na") - mean_all, 2))
+    prev = F.lag("txn_date").over(in_order)
+    marked = (
+        days.withColumn("_dev", spread)
+        .withColumn("_step_sq", F.when(dated & prev.isNotNull(), F.pow((F.col("txn_date") - prev).cast("double"), 2)))
+        .withColumn("_last", F.max("txn_date").over(acct))
+    )
+    recent = []
+    for w in windows:
+        inside = dated & (F.col("txn_date") >= F.col("_last") - F.lit(w))
+        recent += [
+            F.sum(F.when(inside, F.col("_n")).otherwise(F.lit(0))).cast("long").alias(f"txn_count_{w}d"),
+            F.sum(F.when(inside, F.col("_s"))).alias(f"_amt_{w}"),
+        ]
+    agg = marked.groupBy("acct").agg(
+        F.sum("_n").alias("txn_count"),
+        F.sum("_na").alias("_na"),
+        F.sum("_s").alias("_amt_sum"),
+        F.max("_mx").alias("max_amt_twd"),
+        F.sum("_dev").alias("_m2"),
+        F.sum("_in").cast("long").alias("incoming_count"),
+        F.sum("_out").cast("long").alias("outgoing_count"),
+        F.sum("_in_s").alias("_in_sum"),
+        F.sum("_out_s").alias("_out_sum"),
+        F.sum("_hs").alias("_hs"),
+        F.sum("_hn").alias("_hn"),
+        F.sum("_night").alias("_night"),
+        F.sum("_fs").alias("_fs"),
+        F.sum("_fn").alias("_fn"),
+        F.sum("_twd").alias("_twd"),
+        F.sum("_usd").alias("_usd"),
+        F.sum(F.when(dated, F.col("_n"))).alias("_dated"),
+        (F.max("txn_date") - F.min("txn_date")).cast("double").alias("_span"),
+        F.sum("_step_sq").alias("_sq"),
+        *recent,
+    )
+    prepared = agg.withColumn(
+        "avg_amt_twd", F.when(F.col("_na") > 0, F.col("_amt_sum") / F.col("_na"))
+    ).withColumn(
+        "amt_twd_std", F.when(F.col("_na") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("_na") - 1)))
+    ).withColumn(
+        "hour_mean", F.when(F.col("_hn") > 0, F.col("_hs") / F.col("_hn"))
+    ).withColumn(
+        "self_txn_ratio", F.when(F.col("_fn") > 0, F.col("_fs") / F.col("_fn"))
+    )
+    finals = _account_finals(semantics)
+    gaps = F.col("_dated") - F.lit(1)
+    var = (F.coalesce(F.col("_sq"), F.lit(0.0)) - F.col("_span") * F.col("_span") / gaps) / (gaps - F.lit(1))
+    outs = [finals[n].alias(n) for n in finals] + [
+        F.when(F.col("_dated") >= 2, F.col("_span") / gaps).alias("interarrival_days_mean"),
+        F.when(F.col("_dated") >= 3, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("interarrival_days_std"),
+    ]
+    for w in windows:
+        outs += [
+            F.coalesce(F.col(f"txn_count_{w}d"), F.lit(0).cast("long")).alias(f"txn_count_{w}d"),
+            F.coalesce(F.col(f"_amt_{w}"), F.lit(0.0)).alias(f"amt_twd_sum_{w}d"),
+        ]
+    return prepared.select("acct", *outs)
+
+
 def account_features(legs: DataFrame, semantics: str = BULK) -> DataFrame:
     """All 28 features per account that has a leg, in the standard column order.
 
-    One aggregation at account grain, plus one per finer grain (partner, channel, day,
-    amount); the results, one row per account each, are joined on ``acct``.
+    Four aggregations of the legs, one per grain: (account, day) for the account
+    totals, gaps and trailing windows; (account, partner); (account, channel); and
+    (account, amount) for the median. Each reads only the log columns it needs, and
+    their results, one row per account each, are joined on ``acct``.
     """
     _check(semantics)
-    core = account_grain_features(legs, semantics=semantics)
+    core = _from_day_grain(_day_grain(legs), semantics)
     partners = unique_counterparties(legs)
     channels = channel_usage(legs)
-    days = day_activity(legs)
     big = _big_amount_counts(legs, semantics, core)
-    joined = (
-        core.join(partners, "acct", "left")
-        .join(channels, "acct", "left")
-        .join(days, "acct", "left")
-        .join(big, "acct", "left")
-    )
+    joined = core.join(partners, "acct", "left").join(channels, "acct", "left").join(big, "acct", "left")
     fills = {
         "big_amt_count_twd": F.lit(0).cast("long"),
         "unique_counterparty": F.lit(0).cast("long"),
         "unique_channel": F.lit(0).cast("long"),
         "channel_type_mode": F.lit("UNK"),
     }
-    for w in RECENT_WINDOWS:
-        fills[f"txn_count_{w}d"] = F.lit(0).cast("long")
-        fills[f"amt_twd_sum_{w}d"] = F.lit(0.0)
     return joined.select(
         "acct",
         *[(F.coalesce(F.col(c), fills[c]) if c in fills else F.col(c)).alias(c) for c in FEATURE_COLUMNS],
