@@ -5,26 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# H:M:S with one or two ASCII digits per field.
-_TIME = "^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-
-
-def _field(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, _TIME, i).cast("int")
+# H:M:S with one or two ASCII digits per field, hour 0-23, minute and second 0-59,
+# written so that one match both shapes and range-checks the text.
+_TIME = "^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]$"
 
 
 def is_valid_time(c: Column) -> Column:
     """True when the text is H:M:S with hour 0-23 and minute and second 0-59."""
-    shaped = c.rlike(_TIME)
-    return F.coalesce(
-        shaped & (_field(c, 1) <= 23) & (_field(c, 2) <= 59) & (_field(c, 3) <= 59),
-        F.lit(False),
-    )
+    return F.coalesce(c.rlike(_TIME), F.lit(False))
 
 
 def hour_of(c: Column) -> Column:
     """Hour of day of a local time text; null when the text is not a valid time."""
-    return F.when(is_valid_time(c), _field(c, 1))
+    return F.when(is_valid_time(c), F.substring_index(c, ":", 1).cast("int"))
 
 
 def self_flag(c: Column) -> Column:
