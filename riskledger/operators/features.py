@@ -9,8 +9,9 @@ one account in one task:
 * (account, channel): distinct channels and the most frequent channel;
 * (account, day): gaps between transfer days and the trailing 7/30/90-day activity,
   where a window per account spans at most one row per active day;
-* (account, amount): the exact median behind the big-amount rule, ranked with
-  range-partitioned prefix sums so a hub's amounts are spread over tasks.
+* (account, amount): the exact median behind the big-amount rule; accounts with very
+  many distinct amounts are ranked with range-partitioned prefix sums so a hub's
+  amounts are spread over tasks.
 
 Two semantics are offered. ``bulk`` is the batch feature build. ``on_demand`` is the
 per-account scoring form: legs come from ``account_legs(..., self_loop_once=True)``,
@@ -23,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskledger.operators.joins import bounded_broadcast
 from riskledger.operators.ranks import prefix_sums
 from riskledger.schemas import FEATURE_COLUMNS, RECENT_WINDOWS
 
@@ -250,14 +252,34 @@ def _medians_of_ranked(ranked: DataFrame) -> DataFrame:
     return picked.select("acct", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias("_median"))
 
 
-def exact_medians(per_amount: DataFrame) -> DataFrame:
+# Accounts with more distinct amounts than this are ranked with range-partitioned
+# prefix sums; below it, Spark's exact ``percentile`` buffers at most this many
+# (amount, count) pairs for one account in one task.
+HOT_DISTINCT_AMOUNTS = 100_000
+
+
+def exact_medians(per_amount: DataFrame, hot_limit: int = HOT_DISTINCT_AMOUNTS) -> DataFrame:
     """Exact median of ``amt_twd`` per account from (acct, amt_twd, _n) counts.
 
-    Ranks come from ``prefix_sums``, which cuts an account with many distinct amounts
-    across tasks; the median is the value at 0-based rank (n - 1) // 2, averaged with
-    the value at n // 2 when n is even.
+    The median is the value at 0-based rank (n - 1) // 2, averaged with the value at
+    n // 2 when n is even. Ordinary accounts use ``percentile`` with the counts as
+    frequencies. Hot accounts (more than ``hot_limit`` distinct amounts) are split
+    off and ranked with ``prefix_sums``, which cuts them across tasks; the split is
+    planned only when such accounts exist.
     """
-    return _medians_of_ranked(prefix_sums(per_amount, ["acct"], "amt_twd", ["_n"]))
+    sizes = per_amount.groupBy("acct").agg(F.count(F.lit(1)).alias("_distinct"))
+    hot = sizes.where(F.col("_distinct") > hot_limit).select("acct")
+    ordinary = per_amount
+    parts = []
+    if hot.limit(1).count() > 0:
+        hot_ids = bounded_broadcast(hot)
+        ordinary = per_amount.join(hot_ids, "acct", "left_anti")
+        parts.append(_medians_of_ranked(prefix_sums(per_amount.join(hot_ids, "acct", "left_semi"), ["acct"], "amt_twd", ["_n"])))
+    parts.insert(0, ordinary.groupBy("acct").agg(F.percentile("amt_twd", 0.5, F.col("_n")).alias("_median")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _big_amount_counts(legs: DataFrame, semantics: str, deviations: DataFrame) -> DataFrame:
@@ -266,9 +288,7 @@ def _big_amount_counts(legs: DataFrame, semantics: str, deviations: DataFrame) -
         .groupBy("acct", "amt_twd")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    # The ranked rows are materialised once and serve both the median and the count.
-    ranked = prefix_sums(per_amount, ["acct"], "amt_twd", ["_n"])
-    medians = _medians_of_ranked(ranked)
+    medians = exact_medians(per_amount)
     std = F.col("amt_twd_std")
     spread = F.coalesce(std, F.lit(0.0)) if semantics == BULK else std
     limits = medians.join(deviations.select("acct", "amt_twd_std"), "acct").select(
@@ -277,7 +297,7 @@ def _big_amount_counts(legs: DataFrame, semantics: str, deviations: DataFrame) -
     big = F.when(F.col("amt_twd") >= F.col("_limit"), F.col("_n")).otherwise(F.lit(0))
     # One row per account on the small side; a hub's many amount rows on the big side
     # are split by AQE's skew-join handling when the limits are too many to broadcast.
-    return ranked.join(limits, "acct").groupBy("acct").agg(F.sum(big).alias("big_amt_count_twd"))
+    return per_amount.join(limits, "acct").groupBy("acct").agg(F.sum(big).alias("big_amt_count_twd"))
 
 
 def big_amount_count(legs: DataFrame, semantics: str = BULK) -> DataFrame:

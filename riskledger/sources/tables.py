@@ -59,7 +59,21 @@ def read_transfers(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     missing = [c for c in TRANSFER_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"transfer log {path} lacks columns {missing}")
-    return conform_transfers(raw)
+    return conform_transfers(spread_thin_scan(raw))
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the session has cores.
+
+    A Parquet row group is the smallest unit a scan splits into, so a log stored as a
+    few large row groups is read by a few tasks, and every per-row step after it runs
+    on those few tasks. Such a scan is redistributed round-robin over the cores. A
+    large input already has many partitions and is left as it is (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def conform_transfers(raw: DataFrame) -> DataFrame:

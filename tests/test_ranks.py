@@ -32,6 +32,9 @@ def test_exact_medians_match_pandas(spark):
     legs += [("one", 5.0), ("two", 1.0), ("two", 4.0)]
     df = spark.createDataFrame(legs, "acct string, amt_twd double")
     per_amount = df.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n"))
-    got = {r["acct"]: r["_median"] for r in exact_medians(per_amount).collect()}
     want = pd.DataFrame(legs, columns=["acct", "amt"]).groupby("acct")["amt"].median().to_dict()
-    assert got == want
+    # Once with every account ordinary, once with the hub (and the 37 small accounts)
+    # ranked on the split-off path.
+    for limit in (10**9, 5):
+        got = {r["acct"]: r["_median"] for r in exact_medians(per_amount, hot_limit=limit).collect()}
+        assert got == want
