@@ -254,24 +254,30 @@ def _medians_of_ranked(ranked: DataFrame) -> DataFrame:
 
 # Accounts with more distinct amounts than this are ranked with range-partitioned
 # prefix sums; below it, Spark's exact ``percentile`` buffers at most this many
-# (amount, count) pairs for one account in one task.
-HOT_DISTINCT_AMOUNTS = 100_000
+# (amount, count) pairs (a few tens of MB) for one account in one task.
+HOT_DISTINCT_AMOUNTS = 1_000_000
 
 
-def exact_medians(per_amount: DataFrame, hot_limit: int = HOT_DISTINCT_AMOUNTS) -> DataFrame:
+def exact_medians(
+    per_amount: DataFrame, hot_limit: int = HOT_DISTINCT_AMOUNTS, rows_bound: int | None = None
+) -> DataFrame:
     """Exact median of ``amt_twd`` per account from (acct, amt_twd, _n) counts.
 
     The median is the value at 0-based rank (n - 1) // 2, averaged with the value at
     n // 2 when n is even. Ordinary accounts use ``percentile`` with the counts as
     frequencies. Hot accounts (more than ``hot_limit`` distinct amounts) are split
     off and ranked with ``prefix_sums``, which cuts them across tasks; the split is
-    planned only when such accounts exist.
+    planned only when such accounts exist. ``rows_bound``, an upper bound on the rows
+    behind ``per_amount`` (such as the number of legs), skips that check when no
+    account can be hot.
     """
-    sizes = per_amount.groupBy("acct").agg(F.count(F.lit(1)).alias("_distinct"))
-    hot = sizes.where(F.col("_distinct") > hot_limit).select("acct")
     ordinary = per_amount
     parts = []
-    if hot.limit(1).count() > 0:
+    hot = None
+    if rows_bound is None or rows_bound > hot_limit:
+        sizes = per_amount.groupBy("acct").agg(F.count(F.lit(1)).alias("_distinct"))
+        hot = sizes.where(F.col("_distinct") > hot_limit).select("acct")
+    if hot is not None and hot.limit(1).count() > 0:
         hot_ids = bounded_broadcast(hot)
         ordinary = per_amount.join(hot_ids, "acct", "left_anti")
         parts.append(_medians_of_ranked(prefix_sums(per_amount.join(hot_ids, "acct", "left_semi"), ["acct"], "amt_twd", ["_n"])))
@@ -288,7 +294,8 @@ def _big_amount_counts(legs: DataFrame, semantics: str, deviations: DataFrame) -
         .groupBy("acct", "amt_twd")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    medians = exact_medians(per_amount)
+    # Counting legs is a scan without a shuffle; no account has more distinct amounts.
+    medians = exact_medians(per_amount, rows_bound=legs.count())
     std = F.col("amt_twd_std")
     spread = F.coalesce(std, F.lit(0.0)) if semantics == BULK else std
     limits = medians.join(deviations.select("acct", "amt_twd_std"), "acct").select(
