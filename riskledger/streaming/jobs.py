@@ -99,7 +99,10 @@ def running_route_counts_to(
         .trigger(availableNow=True)
         .start()
     )
-    return _batch_route_counts(_run(query), "route_counts")
+    batches = _batch_route_counts(_run(query), "route_counts")
+    for b in batches:
+        log.info("route counts of batch %s", b)
+    return batches
 
 
 def latest_route_counts(spark: SparkSession, out_dir: str) -> DataFrame:

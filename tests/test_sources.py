@@ -31,11 +31,16 @@ def test_transfer_csv_with_bom_crlf_and_reordered_columns(spark):
     path = _write(os.path.join(folder, "t.csv"), "\ufeff" + "\r\n".join([header] + rows) + "\r\n")
     got = read_transfers(spark, path).collect()
     assert len(got) == 4
-    first = got[0]
-    assert (first["from_acct"], first["to_acct"], first["channel_type"], first["from_acct_type"]) == (" a ", "b", "03", "01")
-    assert got[1]["txn_amt"] is None and got[1]["currency_type"] == "usd " and got[1]["channel_type"] == "3"
-    assert got[2]["to_acct"] is None and got[2]["txn_date"] is None
-    assert got[0] == got[3]
+    by_to = {}
+    for r in got:
+        by_to.setdefault(r["to_acct"], []).append(r)
+    first, repeat = by_to["b"]
+    assert (first["from_acct"], first["channel_type"], first["from_acct_type"], first["to_acct_type"]) == (" a ", "03", "01", "02")
+    assert first == repeat
+    (second,) = by_to["c"]
+    assert second["txn_amt"] is None and second["currency_type"] == "usd " and second["channel_type"] == "3"
+    (third,) = by_to[None]
+    assert third["txn_date"] is None and third["txn_amt"] is None
 
 
 def test_transfer_csv_missing_column_fails(spark):
