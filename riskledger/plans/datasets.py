@@ -17,7 +17,7 @@ from riskledger.plans.features import build_account_features
 from riskledger.schemas import FEATURE_COLUMNS
 from riskledger.session import fresh_folder
 from riskledger.sources.sinks import read_back, write_table
-from riskledger.sources.tables import Tables
+from riskledger.sources.tables import Tables, read_features
 
 log = logging.getLogger(__name__)
 
@@ -96,7 +96,8 @@ def dataset_folder(spark: SparkSession, folder: str) -> str:
 
 
 def read_dataset(spark: SparkSession, out_dir: str, split: str, fmt: str = "parquet") -> DataFrame:
-    return read_back(spark, os.path.join(out_dir, f"account_features_{split}"), fmt)
+    """One written feature set (train, valid or predict), typed."""
+    return read_features(spark, os.path.join(out_dir, f"account_features_{split}"), fmt)
 
 
 def build_datasets(spark: SparkSession, folder: str) -> DataFrame:

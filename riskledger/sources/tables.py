@@ -191,6 +191,28 @@ def read_feature_spec(spark: SparkSession, path: str, fmt: str | None = None) ->
     return spark.read.format(kind).load(path).select(*FEATURE_SPEC_SCHEMA.fieldNames())
 
 
+def feature_types() -> dict[str, str]:
+    """Spark types of the account feature table's columns."""
+    from riskledger.schemas import COUNT_FEATURES, FEATURE_COLUMNS
+
+    types = {"acct": "string", "label": "int"}
+    for c in FEATURE_COLUMNS:
+        types[c] = "bigint" if c in COUNT_FEATURES else ("string" if c == "channel_type_mode" else "double")
+    return types
+
+
+def read_features(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """A stored account feature table. CSV columns are read as text and cast to the
+    feature types by name (so '03' stays a channel code and counts are integers);
+    columns the table does not know are kept as they are."""
+    kind = _format_of(path, fmt)
+    if kind != "csv":
+        return spark.read.format(kind).load(path)
+    raw = _read_csv_text(spark, path)
+    types = feature_types()
+    return raw.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns])
+
+
 class Tables:
     """The standard tables of one data folder, each stored as ``<folder>/<name>.parquet``."""
 

@@ -94,3 +94,22 @@ def test_write_and_read_back_keep_text_exactly(spark, fmt):
     write_table(df, path, fmt)
     back = read_back(spark, path, fmt, schema=df.schema)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_feature_table_csv_round_trip(spark, small_dir):
+    from riskledger.plans.features import build_account_features
+    from riskledger.sources.tables import Tables, read_features
+
+    t = Tables(spark, small_dir)
+    feats = build_account_features(t.transfers(), t.fx_rates(), alerts=t.alerts())
+    path = os.path.join(tempfile.mkdtemp(prefix="features-"), "account_features_train")
+    write_table(feats, path, "csv")
+    back = read_features(spark, path, "csv")
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in feats.schema]
+    a = {r["acct"]: r for r in feats.collect()}
+    b = {r["acct"]: r for r in back.collect()}
+    assert set(a) == set(b)
+    for acct, row in a.items():
+        for c, v in row.asDict().items():
+            w = b[acct][c]
+            assert (v is None and w is None) or v == w or abs(v - w) <= 1e-9 * max(1.0, abs(v)), (acct, c, v, w)
