@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskledger.operators.fx import fx_factors, with_amt_twd
 from riskledger.operators.legs import account_legs
@@ -25,16 +26,29 @@ from riskledger.sources.tables import Tables, conform_transfers
 log = logging.getLogger(__name__)
 
 
-def transfer_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The transfer log as a stream of Parquet files under ``path`` (a folder, or one file).
+def transfer_stream(spark: SparkSession, path: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
+    """The transfer log as a stream of files under ``path`` (a folder, or one file).
 
-    The fixed schema is applied, and NaN amounts become null as in batch reads.
+    Parquet files are read with the fixed schema. CSV files (with a header) are read as
+    text and cast by column name, as in batch reads, so codes keep leading zeros. NaN
+    amounts become null.
     """
-    reader = spark.readStream.schema(TRANSFER_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "csv":
+        text = T.StructType([T.StructField(c, T.StringType()) for c in TRANSFER_COLUMNS])
+        reader = (
+            spark.readStream.schema(text)
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
+    else:
+        reader = spark.readStream.schema(TRANSFER_SCHEMA)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return conform_transfers(reader.parquet(path))
+    return conform_transfers(reader.format(fmt).load(path))
 
 
 def _run(query) -> list[dict]:

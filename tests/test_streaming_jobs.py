@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskledger.operators.routing import clean_alert_ids, route_by_alert
 from riskledger.plans import features, routing
-from riskledger.sources.tables import Tables
+from riskledger.sources.tables import Tables, read_transfers
 from riskledger.streaming import jobs
 
 
@@ -84,3 +84,25 @@ def test_routing_ignores_id_spelling(spark):
     got = {r["txn_amt"]: r["route"] for r in routed.collect()}
     assert got == {1.0: "both", 2.0: "from_only", 3.0: "from_only", 4.0: "neither"}
     assert routed.where(F.col("route") == "to_only").count() == 0
+
+
+def test_route_stream_reads_csv_files(spark, small_dir):
+    src = tempfile.mkdtemp(prefix="csv-log-")
+    staged = os.path.join(src, "staged")
+    Tables(spark, small_dir).raw_transfers().repartition(3).write.option("header", True).option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(staged)
+    run = tempfile.mkdtemp(prefix="route-csv-")
+    batches = jobs.route_stream_to(
+        jobs.transfer_stream(spark, staged, fmt="csv"), Tables(spark, small_dir).alerts(),
+        os.path.join(run, "out"), os.path.join(run, "chk"),
+    )
+    # The same files read in batch: CSV cannot tell an empty text from a null, so the
+    # stream is compared with a batch read of the same CSV files.
+    expected = route_by_alert(
+        read_transfers(spark, staged, "csv"), clean_alert_ids(Tables(spark, small_dir).alerts())
+    )
+    got = spark.read.parquet(os.path.join(run, "out")).select(*expected.columns)
+    assert _rows(got) == _rows(expected)
+    assert expected.count() == Tables(spark, small_dir).raw_transfers().count()
+    assert len(batches) == 3
