@@ -31,3 +31,12 @@ def test_sets_are_disjoint_and_exclude_the_list(spark, folder_name):
     summary = {r["split"]: r["rows"] for r in datasets.dataset_summary(spark, folder).collect()}
     assert summary["train"] + summary["valid"] == len(by_split["train"]) + len(by_split["valid"])
     assert summary["predict"] == len(by_split["predict"])
+
+
+def test_class_weight_law(spark, odd_dir):
+    row = datasets.class_weight(spark, odd_dir).first()
+    train = datasets.train_valid_split(spark, odd_dir).where("split = 'train'").count()
+    assert row["positives"] + row["negatives"] == train
+    assert row["pos_weight"] == pytest.approx(row["negatives"] / max(1, row["positives"]))
+    explicit = datasets.positive_weight(spark.createDataFrame([(1,), (0,)], "label int"), explicit=3.5).first()
+    assert explicit["pos_weight"] == 3.5
