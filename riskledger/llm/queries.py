@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm import mixing, urls
+from riskledger.llm.licenses import license_scan
+from riskledger.llm.repetition import repetition
+from riskledger.llm.simhash import duplicate_classes
 from riskledger.llm.tables import table
 from riskledger.llm.token_counts import token_counts
 
@@ -40,3 +43,25 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     mixed = mixing.mix_sources(docs, mixing.count_words(F.col("text")))
     return mixed.select("doc_id", "source", "mix.*")
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, line and repetition figures of every document, and whether it may stay."""
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", repetition(F.col("text")).alias("rules")).select("doc_id", "rules.*")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and licences that every document names."""
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", license_scan(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and the smallest document of its class of near copies."""
+    classes = duplicate_classes(table(spark, folder, "documents"))
+    return classes.select(
+        "doc_id",
+        F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )

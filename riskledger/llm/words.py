@@ -57,3 +57,27 @@ def _coded(lists: pa.Array) -> Words:
 def split_words(texts: pa.Array) -> Words:
     """Split texts without nulls at ASCII white space (0x20 and 0x09 to 0x0D)."""
     return _coded(pc.ascii_split_whitespace(texts))
+
+
+def map_bytes(texts: pa.Array, to: np.ndarray) -> pa.Array:
+    """Replace every UTF-8 byte by its entry in a table of 256 bytes."""
+    compact = pa.concat_arrays([texts, pa.array([""], texts.type)])  # a copy that starts at 0
+    _, offsets, data = compact.buffers()
+    mapped = to[np.frombuffer(data, np.uint8)] if data is not None and data.size else np.zeros(0, np.uint8)
+    return pa.LargeStringArray.from_buffers(len(texts), offsets, pa.py_buffer(mapped))
+
+
+def _alphanumeric_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint8)
+    table[0x41:0x5B] += 0x20
+    for first, last in ((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)):
+        table[first : last + 1] = 0x20
+    return table
+
+
+ALPHANUMERIC = _alphanumeric_table()
+
+
+def split_alphanumeric(texts: pa.Array) -> Words:
+    """Words of ASCII letters, digits and all other non-ASCII characters, with A-Z lower-cased."""
+    return split_words(map_bytes(texts, ALPHANUMERIC))
