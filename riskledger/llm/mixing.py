@@ -37,12 +37,12 @@ def source_weights(
     if (max_repeats is None) == (min_entropy is None):
         raise ValueError("give either max_repeats or min_entropy")
     low, high = 0.0, 1.0
-    shares = totals.filter("tokens > 0").crossJoin(totals.agg(F.sum("tokens").alias("all_tokens")))
+    all_tokens = totals.agg(F.sum("tokens")).first()[0] or 1
+    share = F.col("tokens") / F.lit(all_tokens)
 
     def weighted(exponents: Column) -> DataFrame:
-        raised = shares.withColumn("exponent", exponents).withColumn(
-            "raised", F.pow(F.col("tokens") / F.col("all_tokens"), "exponent")
-        )
+        filled = totals.filter("tokens > 0").withColumn("exponent", exponents)
+        raised = filled.withColumn("raised", F.pow(share, "exponent"))
         return raised.groupBy("exponent").agg(
             F.sum("raised").alias("norm"),
             F.sum(F.col("raised") * F.log2("raised")).alias("raised_log"),
@@ -64,19 +64,17 @@ def source_weights(
             low = 0.0 if found is None else found
             high = min(high, low + width)
     exponent = high if min_entropy is None else low
-    chosen = weighted(F.lit(exponent)).select("exponent", "norm", "scale")
-    raised = F.pow(F.col("tokens") / F.col("all_tokens"), "exponent")
-    weights = shares.crossJoin(chosen).select(
+    chosen = weighted(F.lit(exponent)).select("norm", "scale").first()
+    norm, scale = chosen or (1.0, 0.0)
+    filled = F.col("tokens") > 0
+    raised = F.when(filled, F.pow(share, F.lit(exponent))).otherwise(0.0)
+    return totals.select(
         "source",
         "tokens",
-        "exponent",
-        (raised / F.col("norm")).alias("weight"),
-        F.greatest("tokens", F.round(raised * F.col("scale")).cast("long")).alias("budget"),
-    )
-    empty = totals.filter("tokens = 0").select(
-        "source", "tokens", F.lit(exponent).alias("exponent"), F.lit(0.0).alias("weight"), F.lit(0).alias("budget")
+        F.lit(exponent).alias("exponent"),
+        (raised / F.lit(norm)).alias("weight"),
+        F.greatest("tokens", F.round(raised * F.lit(scale)).cast("long")).alias("budget"),
     )
-    return weights.unionByName(empty)
 
 
 def mix_sources(
