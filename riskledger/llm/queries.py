@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskledger.llm import mixing, urls
 from riskledger.llm.licenses import license_scan
+from riskledger.llm.quality import quality_score, train_quality_model
 from riskledger.llm.repetition import repetition
 from riskledger.llm.simhash import duplicate_classes
 from riskledger.llm.tables import table
@@ -15,6 +16,9 @@ from riskledger.llm.token_counts import token_counts
 #: Documents with more tokens do not fit a short context.
 CONTEXT_TOKENS = 512
 
+#: Scores from here on count as good; poor texts score far lower.
+GOOD_SCORE = 0.3
+
 SITE_RULES = [
     urls.site_rule("block", "net"),
     urls.site_rule("allow", "example.net", "/en/"),
@@ -65,3 +69,12 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
         F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a model that has not seen a fifth of the labels."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_quality_model(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
