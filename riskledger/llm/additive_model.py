@@ -41,11 +41,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """Upper ends of bins with about equally many rows, the last bin's left out."""
+    """Cuts halfway between neighbouring values, with about equally many rows between cuts."""
     values = np.unique(column)
-    if len(values) > bins:
-        return np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1]))
-    return (values[1:] + values[:-1]) / 2
+    middles = (values[1:] + values[:-1]) / 2
+    if len(values) <= bins:
+        return middles
+    below = np.searchsorted(values, np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1]), "right") - 1
+    return middles[np.unique(np.minimum(below, len(middles) - 1))]
 
 
 def _gain(slope: np.ndarray, weight: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ BYTE_KINDS = {
     "newline": b"\n",
     "stop": b".,;:?",
     "shout": b"!",
-    "markup": b"#*$%&|<>=_~^@\\/{}[]+",
+    "markup": b"#*$%&|<>",
     "wide": bytes(range(0x80, 0x100)),
 }
 FEATURES = [
