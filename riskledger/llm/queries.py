@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskledger.llm import mixing, urls
 from riskledger.llm.licenses import license_scan
+from riskledger.llm.neighbours import nearest_neighbours
 from riskledger.llm.quality import quality_score, train_quality_model
 from riskledger.llm.repetition import repetition
 from riskledger.llm.simhash import duplicate_classes
@@ -78,3 +79,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality_model(docs, labels.filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, among all."""
+    return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
