@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskledger.llm import mixing, urls
 from riskledger.llm.licenses import license_scan
 from riskledger.llm.neighbours import nearest_neighbours
+from riskledger.llm.packing import document_pieces, pack_pieces
 from riskledger.llm.quality import quality_score, train_quality_model
 from riskledger.llm.repetition import repetition
 from riskledger.llm.simhash import duplicate_classes
@@ -84,3 +85,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, among all."""
     return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens stand in training sequences of 4096 tokens."""
+    return pack_pieces(document_pieces(table(spark, folder, "documents")))
