@@ -107,3 +107,17 @@ def duplicate_classes(
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
     named = linked.join(smallest, "component").select("print", F.col("smallest").alias("component"))
     return prints.join(named, "print").select(key, "print", "component")
+
+
+def drop_near_copies(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """Keep one document of each class of near copies, the one with the smallest key.
+
+    Of repeated rows with that key one stays. Rows without a key cannot be told apart by it, so
+    they all stay. Columns are unchanged.
+    """
+    named = docs.filter(F.col(key).isNotNull())
+    classes = duplicate_classes(named, key, text, shingle_words, max_bits)
+    first = classes.filter(F.col(key) == F.col("component")).select(key)
+    return named.join(first, key, "left_semi").dropDuplicates([key]).union(docs.filter(F.col(key).isNull()))

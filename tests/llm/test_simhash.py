@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from riskledger.llm.components import connected_components
-from riskledger.llm.simhash import close_pairs, duplicate_classes, simhash
+from riskledger.llm.simhash import close_pairs, drop_near_copies, duplicate_classes, simhash
 
 
 def plain_print(text: str | None) -> int:
@@ -79,3 +79,11 @@ def test_components(spark):
 
 def test_fingerprint_of_one_text():
     assert simhash("The cat sat on THE mat") & (2**64 - 1) == plain_print("the cat sat on the mat")
+
+
+def test_one_document_of_each_class_stays(spark):
+    rows = [(5, "same text here"), (3, "Same text HERE"), (3, "Same text HERE"), (9, "quite another text"), (None, "same text here"), (None, None)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(kept.collect(), key=str) == sorted(
+        [(3, "Same text HERE"), (9, "quite another text"), (None, "same text here"), (None, None)], key=str
+    )
