@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm import mixing, urls
+from riskledger.llm.language_model import score_texts
 from riskledger.llm.licenses import license_scan
 from riskledger.llm.neighbours import nearest_neighbours
 from riskledger.llm.packing import document_pieces, pack_pieces
@@ -90,3 +91,10 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens stand in training sequences of 4096 tokens."""
     return pack_pieces(document_pieces(table(spark, folder, "documents")))
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to models that have not seen a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("is_training", ~F.col("is_training")).withColumnRenamed("is_training", "held_out")
