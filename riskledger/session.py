@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "riskledger") -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, AQE on, no UI)."""
-    return (
+    """A local session with the settings the jobs assume (UTC, AQE on, no UI).
+
+    Where Spark's own settings name no checkpoint folder, a new temporary one is used, which
+    serves a single machine only.
+    """
+    spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -23,6 +28,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    if not _configured_root(spark) and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskledger-"))
+    return spark
+
+
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,9 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     intermediate tables, saved models) write below this folder. On a cluster it is a
     shared file system; it must be set by the deployment.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = _configured_root(spark) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -51,3 +61,13 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that the calling job made itself, on whatever store it lies."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def files_version(spark: SparkSession, files: list[str]) -> str:
+    """Names, sizes and times of files, which change when their contents are written anew."""
+    parts = []
+    for name in sorted(files):
+        path = spark._jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join(parts)

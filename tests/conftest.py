@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -15,8 +14,6 @@ def data_root() -> str:
 def spark():
     session = local_session("*", 8, app="riskledger-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="riskledger-tests-"))
     yield session
 
 
