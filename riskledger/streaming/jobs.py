@@ -1,6 +1,5 @@
 """Streaming jobs. Each reads transfer files as they arrive, joins them with static
-tables (alert list, rate table) broadcast after a size check, and keeps its progress
-in a checkpoint folder, so a restart resumes after the last committed batch.
+tables (alert list, rate table), and keeps its progress in a checkpoint folder, so a restart resumes after the last committed batch.
 
 The registered job functions stream a table folder's transfer log with
 ``trigger(availableNow=True)``, which processes everything present in batches and
@@ -12,7 +11,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +25,16 @@ from riskledger.sources.tables import Tables, conform_transfers
 log = logging.getLogger(__name__)
 
 
-def transfer_stream(spark: SparkSession, path: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
+def transfer_stream(
+    spark: SparkSession, path: str, batch_bytes: int = 16 << 30, fmt: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """The transfer log as a stream of files under ``path`` (a folder, or one file).
 
+    A batch takes files of about ``batch_bytes`` together, or ``files_per_batch`` files.
+
     Parquet files are read with the fixed schema. CSV files (with a header) are read as
     text and cast by column name, as in batch reads, so codes keep leading zeros. NaN
-    amounts become null.
+    amounts are kept.
     """
     if fmt == "csv":
         text = T.StructType([T.StructField(c, T.StringType()) for c in TRANSFER_COLUMNS])
@@ -44,52 +47,50 @@ def transfer_stream(spark: SparkSession, path: str, files_per_batch: int = 1, fm
         )
     else:
         reader = spark.readStream.schema(TRANSFER_SCHEMA)
-    reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return conform_transfers(reader.format(fmt).load(path))
+    return conform_transfers(reader.format(fmt).load(path), keep_nan=True)
 
 
-def _run(query) -> list[dict]:
+def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return [p for p in query.recentProgress if p.get("numInputRows", 0) > 0 or p.get("observedMetrics")]
-
-
-def _batch_route_counts(progress: list[dict], name: str) -> list[dict]:
-    out = []
-    for p in progress:
-        metrics = (p.get("observedMetrics") or {}).get(name)
-        if metrics:
-            out.append({"batch": p["batchId"], **{r: int(metrics[r]) for r in ROUTES}})
-    return out
 
 
 def route_stream_to(
     txn_stream: DataFrame, alerts: DataFrame, out_dir: str, checkpoint_dir: str
 ) -> list[dict]:
     """Routes a transfer stream against a fixed alert list, appending each batch to one
-    ``route=<name>`` output per route under ``out_dir``.
+    ``route=<name>`` output per route under ``out_dir``, in a ``batch=<id>`` part of its own.
 
-    Returns the route counts of every batch run now. The file sink and the checkpoint
-    commit each batch once, so a restart with the same folders neither loses nor
+    Returns the route counts of every batch run now. A batch that is replayed after a
+    failure replaces its own parts, so a restart with the same folders neither loses nor
     repeats rows. ``out_dir`` must not be shared with a batch routing output.
     """
-    routed = route_by_alert(txn_stream, clean_alert_ids(alerts))
-    observed = routed.observe("route_counts", *[F.count_if(F.col("route") == r).alias(r) for r in ROUTES])
+    batches: list[dict] = []
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        counted = Observation("routes")
+        rows = rows.observe(counted, *[F.count_if(F.col("route") == r).alias(r) for r in ROUTES])
+        parts = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("route", "batch")
+        parts.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_dir)
+        batches.append({"batch": batch_id, **{r: int(counted.get[r]) for r in ROUTES}})
+        log.info("routed batch %s", batches[-1])
+
     query = (
-        observed.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("route")
-        .outputMode("append")
+        route_by_alert(txn_stream, clean_alert_ids(alerts))
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(append)
         .trigger(availableNow=True)
-        .start(out_dir)
+        .start()
     )
-    batches = _batch_route_counts(_run(query), "route_counts")
-    for b in batches:
-        log.info("routed batch %s", b)
+    _run(query)
     return batches
 
 
@@ -97,14 +98,18 @@ def running_route_counts_to(
     txn_stream: DataFrame, alerts: DataFrame, out_dir: str, checkpoint_dir: str
 ) -> list[dict]:
     """Keeps cumulative rows per route in streaming state and writes a snapshot of the
-    running totals after every batch (``<out_dir>/batch=<id>``). Returns the per-batch
-    route counts."""
+    running totals after every batch (``<out_dir>/batch=<id>``). Returns the running
+    totals as they stood after each batch run now."""
     routed = route_by_alert(txn_stream, clean_alert_ids(alerts), keep=[])
-    observed = routed.observe("route_counts", *[F.count_if(F.col("route") == r).alias(r) for r in ROUTES])
-    totals = observed.groupBy("route").agg(F.count(F.lit(1)).alias("rows"))
+    totals = routed.groupBy("route").agg(F.count(F.lit(1)).alias("rows"))
+    batches: list[dict] = []
 
     def snapshot(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        folder = os.path.join(out_dir, f"batch={batch_id}")
+        df.write.mode("overwrite").parquet(folder)
+        rows = {r["route"]: r["rows"] for r in df.sparkSession.read.schema(df.schema).parquet(folder).collect()}
+        batches.append({"batch": batch_id, **{r: rows.get(r, 0) for r in ROUTES}})
+        log.info("routed up to batch %s", batches[-1])
 
     query = (
         totals.writeStream.outputMode("complete")
@@ -113,9 +118,7 @@ def running_route_counts_to(
         .trigger(availableNow=True)
         .start()
     )
-    batches = _batch_route_counts(_run(query), "route_counts")
-    for b in batches:
-        log.info("route counts of batch %s", b)
+    _run(query)
     return batches
 
 
@@ -139,8 +142,9 @@ def account_flow_updates_to(
 
     Each batch writes only the accounts it changed, with their new totals, to
     ``<out_dir>/batch=<id>`` (rewritten as a whole if the batch is replayed after a
-    failure). ``current_account_flows`` merges them. Returns the batches run now.
+    failure). ``current_account_flows`` merges them. Returns the number of batches run now.
     """
+    batches: list[int] = []
     legs = account_legs(with_amt_twd(txn_stream, fx_factors(fx_rates)))
     state = legs.groupBy("acct").agg(
         F.sum("is_in").cast("long").alias("incoming_count"),
@@ -151,6 +155,7 @@ def account_flow_updates_to(
 
     def write_updates(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        batches.append(batch_id)
 
     query = (
         state.writeStream.outputMode("update")
@@ -159,7 +164,8 @@ def account_flow_updates_to(
         .trigger(availableNow=True)
         .start()
     )
-    return len(_run(query))
+    _run(query)
+    return len(batches)
 
 
 def current_account_flows(spark: SparkSession, out_dir: str) -> DataFrame:

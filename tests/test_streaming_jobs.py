@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from riskledger.operators.routing import clean_alert_ids, route_by_alert
 from riskledger.plans import features, routing
+from riskledger.schemas import TRANSFER_SCHEMA
 from riskledger.sources.tables import Tables, read_transfers
 from riskledger.streaming import jobs
 
 
 def _rows(df):
-    return sorted((tuple(r) for r in df.collect()), key=str)
+    return sorted(str(tuple(r)) for r in df.collect())  # as text, NaN equals NaN but not null
 
 
 def _split_log(spark, folder, parts):
@@ -36,7 +37,7 @@ def test_route_stream_survives_restart(spark, small_dir):
         shutil.copy(os.path.join(src, "staged", name), os.path.join(live, name))
         if i % 2 == 1:
             # Restart: a new query on the same folders picks up only the new files.
-            batches += jobs.route_stream_to(jobs.transfer_stream(spark, live), alerts, out, chk)
+            batches += jobs.route_stream_to(jobs.transfer_stream(spark, live, files_per_batch=1), alerts, out, chk)
     expected = routing.split_by_alert(spark, small_dir)
     got = spark.read.parquet(out).select(*expected.columns)
     assert _rows(got) == _rows(expected)
@@ -45,6 +46,20 @@ def test_route_stream_survives_restart(spark, small_dir):
     assert sum(per_route.values()) == expected.count()
 
 
+def test_every_batch_of_a_long_stream_is_reported(spark):
+    # Made-up transfers, one for each file and batch.
+    run = tempfile.mkdtemp(prefix="many-batches-")
+    rows = spark.range(105).selectExpr("'a' || id as from_acct", "'b' as to_acct", "double('NaN') as txn_amt")
+    log = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSFER_SCHEMA])
+    log.repartitionByRange(105, "from_acct").write.parquet(f"{run}/log")
+    stream = jobs.transfer_stream(spark, f"{run}/log", files_per_batch=1)
+    alerts = spark.createDataFrame([("A7",)], "acct string")
+    batches = jobs.route_stream_to(stream, alerts, f"{run}/out", f"{run}/chk")
+    assert len(batches) == len([f for f in os.listdir(f"{run}/log") if f.endswith(".parquet")]) > 100
+    assert (sum(b["from_only"] for b in batches), sum(b["neither"] for b in batches)) == (1, 104)
+    assert spark.read.parquet(f"{run}/out").where(F.isnan("txn_amt")).count() == 105
+
+
 def test_stream_route_counts_equal_batch(spark, odd_dir):
     got = {r["route"]: r["rows"] for r in jobs.stream_route_counts(spark, odd_dir).collect()}
     want = {r["route"]: r["rows"] for r in routing.route_summary(spark, odd_dir).collect()}
@@ -94,13 +109,13 @@ def test_route_stream_reads_csv_files(spark, small_dir):
     ).option("ignoreTrailingWhiteSpace", False).csv(staged)
     run = tempfile.mkdtemp(prefix="route-csv-")
     batches = jobs.route_stream_to(
-        jobs.transfer_stream(spark, staged, fmt="csv"), Tables(spark, small_dir).alerts(),
+        jobs.transfer_stream(spark, staged, fmt="csv", files_per_batch=1), Tables(spark, small_dir).alerts(),
         os.path.join(run, "out"), os.path.join(run, "chk"),
     )
     # The same files read in batch: CSV cannot tell an empty text from a null, so the
     # stream is compared with a batch read of the same CSV files.
     expected = route_by_alert(
-        read_transfers(spark, staged, "csv"), clean_alert_ids(Tables(spark, small_dir).alerts())
+        read_transfers(spark, staged, "csv", keep_nan=True), clean_alert_ids(Tables(spark, small_dir).alerts())
     )
     got = spark.read.parquet(os.path.join(run, "out")).select(*expected.columns)
     assert _rows(got) == _rows(expected)
