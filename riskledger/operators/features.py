@@ -9,9 +9,8 @@ one account in one task:
 * (account, channel): distinct channels and the most frequent channel;
 * (account, day): gaps between transfer days and the trailing 7/30/90-day activity,
   where a window per account spans at most one row per active day;
-* (account, amount): the exact median behind the big-amount rule; accounts with very
-  many distinct amounts are ranked with range-partitioned prefix sums so a hub's
-  amounts are spread over tasks.
+* (account, amount): the exact median behind the big-amount rule, found through value
+  ranges, so that a hub's amounts are spread over tasks.
 
 Two semantics are offered. ``bulk`` is the batch feature build. ``on_demand`` is the
 per-account scoring form: legs come from ``account_legs(..., self_loop_once=True)``,
@@ -24,8 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskledger.operators.joins import bounded_broadcast
-from riskledger.operators.ranks import prefix_sums
 from riskledger.schemas import FEATURE_COLUMNS, RECENT_WINDOWS
 
 BULK = "bulk"
@@ -46,6 +43,11 @@ def _check(semantics: str) -> None:
 
 # ---------------------------------------------------------------- account grain
 
+def deviation(amount: Column) -> Column:
+    """Sample deviation of a column in a group; exactly 0 when all its values are equal."""
+    return F.when((F.count(amount) >= 2) & (F.min(amount) == F.max(amount)), F.lit(0.0)).otherwise(F.stddev_samp(amount))
+
+
 def _account_aggregates() -> list[Column]:
     amt = F.col("amt_twd")
     return [
@@ -53,7 +55,7 @@ def _account_aggregates() -> list[Column]:
         F.sum(amt).alias("_amt_sum"),
         F.avg(amt).alias("avg_amt_twd"),
         F.max(amt).alias("max_amt_twd"),
-        F.stddev_samp(amt).alias("amt_twd_std"),
+        deviation(amt).alias("amt_twd_std"),
         F.sum("is_in").cast("long").alias("incoming_count"),
         F.sum("is_out").cast("long").alias("outgoing_count"),
         F.sum(F.when(F.col("is_in") == 1, amt)).alias("_in_sum"),
@@ -182,15 +184,15 @@ def day_activity(legs: DataFrame, windows: tuple[int, ...] = RECENT_WINDOWS) ->
 
     The legs are first reduced to one row per (account, day). The gap statistics
     follow from those rows: the gaps sum to last - first, zero gaps add nothing to
-    the squares, and each step between neighbouring days adds its square once.
+    the squares, and each step between neighbouring days adds its square once. Undated
+    legs form a row that counts nowhere, so every account with a leg has a result.
     """
-    per_day = (
-        legs.where(F.col("txn_date").isNotNull())
-        .groupBy("acct", "txn_date")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amt_twd").alias("_amt"))
+    dated = F.col("txn_date").isNotNull()
+    per_day = legs.groupBy("acct", "txn_date").agg(
+        F.count_if(dated).alias("_n"), F.sum(F.when(dated, F.col("amt_twd"))).alias("_amt")
     )
     by_acct = Window.partitionBy("acct")
-    in_order = by_acct.orderBy("txn_date")
+    in_order = by_acct.orderBy(F.asc_nulls_last("txn_date"))
     step = F.col("txn_date") - F.lag("txn_date").over(in_order)
     marked = per_day.withColumn("_step_sq", (step * step).cast("double")).withColumn(
         "_last", F.max("txn_date").over(by_acct)
@@ -215,7 +217,7 @@ def day_activity(legs: DataFrame, windows: tuple[int, ...] = RECENT_WINDOWS) ->
     outs = [mean.alias("interarrival_days_mean"), std.alias("interarrival_days_std")]
     for w in windows:
         outs += [
-            F.col(f"txn_count_{w}d").cast("long").alias(f"txn_count_{w}d"),
+            F.coalesce(F.col(f"txn_count_{w}d"), F.lit(0)).cast("long").alias(f"txn_count_{w}d"),
             F.coalesce(F.col(f"_amt_{w}"), F.lit(0.0)).alias(f"amt_twd_sum_{w}d"),
         ]
     return agg.select("acct", *outs)
@@ -223,119 +225,90 @@ def day_activity(legs: DataFrame, windows: tuple[int, ...] = RECENT_WINDOWS) ->
 
 def interarrival_stats(legs: DataFrame) -> DataFrame:
     """Mean and sample deviation of the day gaps between an account's consecutive legs."""
-    return _all_accounts(legs, day_activity(legs, ()), {})
+    return day_activity(legs, ())
 
 
 def trailing_activity(legs: DataFrame, windows: tuple[int, ...] = RECENT_WINDOWS) -> DataFrame:
     """Counts and TWD sums in the last 7, 30 and 90 days before each account's own last day."""
-    days = day_activity(legs, windows).drop("interarrival_days_mean", "interarrival_days_std")
-    fills = {}
-    for w in windows:
-        fills[f"txn_count_{w}d"] = F.lit(0).cast("long")
-        fills[f"amt_twd_sum_{w}d"] = F.lit(0.0)
-    return _all_accounts(legs, days, fills)
+    return day_activity(legs, windows).drop("interarrival_days_mean", "interarrival_days_std")
 
 
 # ---------------------------------------------------------------- (account, amount)
 
-def _medians_of_ranked(ranked: DataFrame) -> DataFrame:
-    lo = F.floor((F.col("_n_total") - F.lit(1)) / F.lit(2))
-    hi = F.floor(F.col("_n_total") / F.lit(2))
+# Amounts are ranked inside ranges that are about 1/RANGES_PER_E wide, relative to the
+# amount. Real amounts have two decimals, so a range holds few distinct ones.
+RANGES_PER_E = 1000
+
 
-    def holds(rank):
-        return (F.col("_n_before") <= rank) & (rank < F.col("_n_before") + F.col("_n"))
+def exact_medians(per_amount: DataFrame) -> DataFrame:
+    """Exact median of ``amt_twd`` per account from (acct, amt_twd, _n) counts.
 
-    picked = ranked.groupBy("acct").agg(
-        F.max(F.when(holds(lo), F.col("amt_twd"))).alias("_lo"),
-        F.max(F.when(holds(hi), F.col("amt_twd"))).alias("_hi"),
+    The median is the value at 0-based rank (n - 1) // 2, averaged with the value at
+    n // 2 when n is even. Counts per value range show in which range each rank lies, and
+    only the amounts of those ranges are put in order.
+    """
+    size = F.floor(F.log1p(F.abs("amt_twd")) * F.lit(RANGES_PER_E)).cast("long")
+    ranged = per_amount.withColumn("_range", F.when(F.col("amt_twd") < 0, -size).otherwise(size))
+    upto = (Window.unboundedPreceding, -1)
+
+    in_order = Window.partitionBy("acct").orderBy("_range").rowsBetween(*upto)
+    total = F.sum("_in_range").over(Window.partitionBy("acct"))
+    middle = (
+        ranged.groupBy("acct", "_range")
+        .agg(F.sum("_n").alias("_in_range"))
+        .select(
+            "acct",
+            "_range",
+            "_in_range",
+            F.coalesce(F.sum("_in_range").over(in_order), F.lit(0)).alias("_earlier"),
+            ((total - 1) / 2).cast("long").alias("_lo"),
+            (total / 2).cast("long").alias("_hi"),
+        )
+        .where((F.col("_earlier") <= F.col("_hi")) & (F.col("_lo") < F.col("_earlier") + F.col("_in_range")))
     )
-    return picked.select("acct", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias("_median"))
+    in_range = Window.partitionBy("acct", "_range").orderBy("amt_twd").rowsBetween(*upto)
+    before = F.col("_earlier") + F.coalesce(F.sum("_n").over(in_range), F.lit(0))
+    ranked = ranged.join(middle, ["acct", "_range"]).withColumn("_before", before)
 
+    def at(rank: str) -> Column:
+        holds = (F.col("_before") <= F.col(rank)) & (F.col(rank) < F.col("_before") + F.col("_n"))
+        return F.max(F.when(holds, F.col("amt_twd")))
 
-# Accounts with more distinct amounts than this are ranked with range-partitioned
-# prefix sums; below it, Spark's exact ``percentile`` buffers at most this many
-# (amount, count) pairs (a few tens of MB) for one account in one task.
-HOT_DISTINCT_AMOUNTS = 1_000_000
+    picked = ranked.groupBy("acct").agg(at("_lo").alias("_lo"), at("_hi").alias("_hi"))
+    return picked.select("acct", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias("_median"))
 
 
-def exact_medians(
-    per_amount: DataFrame, hot_limit: int = HOT_DISTINCT_AMOUNTS, rows_bound: int | None = None
-) -> DataFrame:
-    """Exact median of ``amt_twd`` per account from (acct, amt_twd, _n) counts.
+def with_big_amounts(legs: DataFrame, accounts: DataFrame, semantics: str = BULK) -> DataFrame:
+    """Add ``big_amt_count_twd`` to one row per account that carries ``amt_twd_std``.
 
-    The median is the value at 0-based rank (n - 1) // 2, averaged with the value at
-    n // 2 when n is even. Ordinary accounts use ``percentile`` with the counts as
-    frequencies. Hot accounts (more than ``hot_limit`` distinct amounts) are split
-    off and ranked with ``prefix_sums``, which cuts them across tasks; the split is
-    planned only when such accounts exist. ``rows_bound``, an upper bound on the rows
-    behind ``per_amount`` (such as the number of legs), skips that check when no
-    account can be hot.
+    Counts the legs with amt_twd >= median + 3 x deviation. Bulk takes an undefined
+    deviation as 0, so a one-amount account scores 1; on demand the count is 0 then. Null
+    amounts never count.
     """
-    ordinary = per_amount
-    parts = []
-    hot = None
-    if rows_bound is None or rows_bound > hot_limit:
-        sizes = per_amount.groupBy("acct").agg(F.count(F.lit(1)).alias("_distinct"))
-        hot = sizes.where(F.col("_distinct") > hot_limit).select("acct")
-    if hot is not None and hot.limit(1).count() > 0:
-        hot_ids = bounded_broadcast(hot)
-        ordinary = per_amount.join(hot_ids, "acct", "left_anti")
-        parts.append(_medians_of_ranked(prefix_sums(per_amount.join(hot_ids, "acct", "left_semi"), ["acct"], "amt_twd", ["_n"])))
-    parts.insert(0, ordinary.groupBy("acct").agg(F.percentile("amt_twd", 0.5, F.col("_n")).alias("_median")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _big_amount_counts(legs: DataFrame, semantics: str, deviations: DataFrame) -> DataFrame:
-    per_amount = (
-        legs.where(F.col("amt_twd").isNotNull())
-        .groupBy("acct", "amt_twd")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    # Counting legs is a scan without a shuffle; no account has more distinct amounts.
-    medians = exact_medians(per_amount, rows_bound=legs.count())
-    std = F.col("amt_twd_std")
-    spread = F.coalesce(std, F.lit(0.0)) if semantics == BULK else std
-    limits = medians.join(deviations.select("acct", "amt_twd_std"), "acct").select(
-        "acct", (F.col("_median") + F.lit(BIG_AMOUNT_K) * spread).alias("_limit")
+    known = legs.where(F.col("amt_twd").isNotNull())
+    per_amount = known.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n"))
+    spread = F.coalesce("amt_twd_std", F.lit(0.0)) if semantics == BULK else F.col("amt_twd_std")
+    limits = (
+        exact_medians(per_amount)
+        .join(accounts.select("acct", "amt_twd_std"), "acct")
+        .select("acct", (F.col("_median") + F.lit(BIG_AMOUNT_K) * spread).alias("_limit"))
     )
-    big = F.when(F.col("amt_twd") >= F.col("_limit"), F.col("_n")).otherwise(F.lit(0))
-    # One row per account on the small side; a hub's many amount rows on the big side
-    # are split by AQE's skew-join handling when the limits are too many to broadcast.
-    return per_amount.join(limits, "acct").groupBy("acct").agg(F.sum(big).alias("big_amt_count_twd"))
+    # One limit per account meets a hub's many amounts; a skewed join splits those.
+    big = per_amount.join(limits, "acct").where(F.col("amt_twd") >= F.col("_limit"))
+    counted = big.groupBy("acct").agg(F.sum("_n").alias("_big"))
+    count = F.coalesce("_big", F.lit(0)).cast("long")
+    return accounts.join(counted, "acct", "left").withColumn("big_amt_count_twd", count).drop("_big")
 
 
 def big_amount_count(legs: DataFrame, semantics: str = BULK) -> DataFrame:
-    """Legs with amt_twd >= median + 3 × sample deviation, per account.
-
-    The median is exact (mean of the two middle values for an even count). Bulk takes
-    an undefined deviation as 0, so a one-amount account scores 1; on demand the
-    count is 0 then. Null amounts never count.
-    """
+    """Legs with amt_twd >= median + 3 x sample deviation, per account with a leg."""
     _check(semantics)
-    deviations = legs.groupBy("acct").agg(F.stddev_samp("amt_twd").alias("amt_twd_std"))
-    counted = _big_amount_counts(legs, semantics, deviations)
-    return _all_accounts(legs, counted, {"big_amt_count_twd": F.lit(0).cast("long")})
+    deviations = legs.groupBy("acct").agg(deviation(F.col("amt_twd")).alias("amt_twd_std"))
+    return with_big_amounts(legs, deviations, semantics).select("acct", "big_amt_count_twd")
 
 
 # ---------------------------------------------------------------- assembly
 
-def _all_accounts(legs: DataFrame, part: DataFrame, fills: dict[str, Column]) -> DataFrame:
-    """``part`` extended to every account that has a leg, filling absent rows."""
-    accounts = legs.select("acct").distinct()
-    joined = accounts.join(part, "acct", "left")
-    return joined.select(
-        "acct",
-        *[
-            (F.coalesce(F.col(c), fills[c]) if c in fills else F.col(c)).alias(c)
-            for c in part.columns
-            if c != "acct"
-        ],
-    )
-
-
 def _day_grain(legs: DataFrame) -> DataFrame:
     """One row per (account, day) carrying every decomposable partial the features need.
 
@@ -348,6 +321,7 @@ def _day_grain(legs: DataFrame) -> DataFrame:
         F.count(amt).alias("_na"),
         F.sum(amt).alias("_s"),
         F.max(amt).alias("_mx"),
+        F.min(amt).alias("_mn"),
         (F.var_pop(amt) * F.count(amt)).alias("_m2"),
         F.sum("is_in").alias("_in"),
         F.sum("is_out").alias("_out"),
@@ -393,6 +367,7 @@ def _from_day_grain(days: DataFrame, semantics: str, windows: tuple[int, ...] =
         F.sum("_na").alias("_na"),
         F.sum("_s").alias("_amt_sum"),
         F.max("_mx").alias("max_amt_twd"),
+        F.min("_mn").alias("_mn"),
         F.sum("_dev").alias("_m2"),
         F.sum("_in").cast("long").alias("incoming_count"),
         F.sum("_out").cast("long").alias("outgoing_count"),
@@ -413,7 +388,10 @@ def _from_day_grain(days: DataFrame, semantics: str, windows: tuple[int, ...] =
     prepared = agg.withColumn(
         "avg_amt_twd", F.when(F.col("_na") > 0, F.col("_amt_sum") / F.col("_na"))
     ).withColumn(
-        "amt_twd_std", F.when(F.col("_na") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("_na") - 1)))
+        "amt_twd_std",
+        F.when((F.col("_na") >= 2) & (F.col("_mn") == F.col("max_amt_twd")), F.lit(0.0)).when(
+            F.col("_na") >= 2, F.sqrt(F.greatest(F.col("_m2"), F.lit(0.0)) / (F.col("_na") - 1))
+        ),
     ).withColumn(
         "hour_mean", F.when(F.col("_hn") > 0, F.col("_hs") / F.col("_hn"))
     ).withColumn(
@@ -446,10 +424,9 @@ def account_features(legs: DataFrame, semantics: str = BULK) -> DataFrame:
     core = _from_day_grain(_day_grain(legs), semantics)
     partners = unique_counterparties(legs)
     channels = channel_usage(legs)
-    big = _big_amount_counts(legs, semantics, core)
-    joined = core.join(partners, "acct", "left").join(channels, "acct", "left").join(big, "acct", "left")
+    core = with_big_amounts(legs, core, semantics)
+    joined = core.join(partners, "acct", "left").join(channels, "acct", "left")
     fills = {
-        "big_amt_count_twd": F.lit(0).cast("long"),
         "unique_counterparty": F.lit(0).cast("long"),
         "unique_channel": F.lit(0).cast("long"),
         "channel_type_mode": F.lit("UNK"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.operators.joins import bounded_broadcast
 from riskledger.schemas import BASE_CURRENCY
 
 # Rate units the jobs recognise: twd per 1 unit, and twd per 100 units.
@@ -30,16 +29,21 @@ def fx_factors(fx_rates: DataFrame) -> DataFrame:
     return both.groupBy("currency").agg(F.min_by("factor", "_rank").alias("factor"))
 
 
+def known_amount(amount: Column) -> Column:
+    """The amount, null where it is NaN."""
+    return F.nanvl(amount, F.lit(None).cast("double"))
+
+
 def with_amt_twd(txns: DataFrame, factors: DataFrame, keep_factor: bool = False) -> DataFrame:
     """Adds ``amt_twd = txn_amt × factor``; an unknown or null currency converts 1:1.
 
-    The factor table is broadcast after a size check, so the log is never shuffled
-    for the conversion.
+    A null or NaN amount gives null. The factor table has one row per currency in use,
+    so it is always broadcast and the log is never shuffled for the conversion.
     """
-    small = bounded_broadcast(factors.select(F.col("currency").alias("_fx_currency"), F.col("factor").alias("_fx_factor")))
+    small = F.broadcast(factors.select(F.col("currency").alias("_fx_currency"), F.col("factor").alias("_fx_factor")))
     joined = txns.join(small, txns["currency_type"] == small["_fx_currency"], "left")
     factor: Column = F.coalesce(F.col("_fx_factor"), F.lit(1.0))
-    out = joined.withColumn("amt_twd", F.col("txn_amt") * factor)
+    out = joined.withColumn("amt_twd", known_amount(F.col("txn_amt")) * factor)
     if keep_factor:
         out = out.withColumn("fx_factor", factor)
     return out.drop("_fx_currency", "_fx_factor")

@@ -1,8 +1,8 @@
 """Membership joins between the transfer log, account lists and the alert list.
 
 Ids compare exactly as stored here; the routing jobs clean them first. Lists are
-deduplicated before joining so a repeated id never multiplies a row, and they are
-broadcast only after a size check; a long list is joined by a shuffle instead.
+deduplicated before joining so a repeated id never multiplies a row. Lists grow with the
+log, so Spark chooses between broadcast and shuffle by their size in bytes.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.operators.joins import bounded_broadcast
 
 
 def distinct_ids(ids: DataFrame, col: str = "acct") -> DataFrame:
@@ -20,7 +19,7 @@ def distinct_ids(ids: DataFrame, col: str = "acct") -> DataFrame:
 
 def _flagged(txns: DataFrame, ids: DataFrame, end: str, flag: str) -> DataFrame:
     right = ids.select(F.col("acct").alias(f"_{flag}_id"), F.lit(True).alias(flag))
-    return txns.join(bounded_broadcast(right), txns[end] == right[f"_{flag}_id"], "left").drop(f"_{flag}_id")
+    return txns.join(right, txns[end] == right[f"_{flag}_id"], "left").drop(f"_{flag}_id")
 
 
 def keep_touching(txns: DataFrame, ids: DataFrame) -> DataFrame:
@@ -37,21 +36,21 @@ def keep_touching(txns: DataFrame, ids: DataFrame) -> DataFrame:
 
 def exclude_touching(txns: DataFrame, ids: DataFrame) -> DataFrame:
     """Transfers with neither end in the list; a null end counts as outside the list."""
-    distinct = bounded_broadcast(distinct_ids(ids))
+    distinct = distinct_ids(ids)
     out = txns.join(distinct, txns["from_acct"] == distinct["acct"], "left_anti")
     return out.join(distinct, out["to_acct"] == distinct["acct"], "left_anti")
 
 
 def restrict_accounts(df: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
     """Rows whose ``acct`` is (keep) or is not (not keep) in the list."""
-    distinct = bounded_broadcast(distinct_ids(ids))
+    distinct = distinct_ids(ids)
     return df.join(distinct, "acct", "left_semi" if keep else "left_anti")
 
 
 def label_accounts(accounts: DataFrame, alerts: DataFrame) -> DataFrame:
     """Adds ``label``: 1 when ``acct`` equals a flagged id exactly, else 0."""
     flagged = distinct_ids(alerts).withColumn("_flagged", F.lit(1))
-    joined = accounts.join(bounded_broadcast(flagged), "acct", "left")
+    joined = accounts.join(flagged, "acct", "left")
     return joined.withColumn("label", F.coalesce(F.col("_flagged"), F.lit(0)).cast("int")).drop("_flagged")
 
 

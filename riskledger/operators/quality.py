@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.codes import is_valid_time
 from riskledger.functions.ids import clean_id
-from riskledger.operators.joins import bounded_broadcast
 
 ISSUES = [
     "rows",
@@ -31,9 +30,7 @@ def transfer_quality(raw: DataFrame, known_currencies: DataFrame) -> DataFrame:
     holds the codes of the rate table in column ``currency``. 'repeated_row' is rows
     minus distinct rows, where nulls and NaN compare equal.
     """
-    codes = bounded_broadcast(
-        known_currencies.select(F.col("currency").alias("_code"), F.lit(True).alias("_known")).distinct()
-    )
+    codes = known_currencies.select(F.col("currency").alias("_code"), F.lit(True).alias("_known")).distinct()
     # One row per distinct log row with its multiplicity: the distinct count and every
     # per-row issue come out of one aggregation over this grain.
     grain = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))

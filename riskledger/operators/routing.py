@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.functions.ids import clean_id
-from riskledger.operators.joins import bounded_broadcast
 from riskledger.schemas import ROUTES, TRANSFER_COLUMNS
 
 
@@ -38,12 +37,11 @@ def route_column(from_flagged: str, to_flagged: str):
 def route_by_alert(txns: DataFrame, flagged_ids: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Cleans both ids and adds ``route``: both, from_only, to_only or neither.
 
-    ``flagged_ids`` are already-cleaned distinct ids (see ``clean_alert_ids``); they
-    are broadcast after a size check, so the log is not shuffled for the two lookups.
+    ``flagged_ids`` are already-cleaned distinct ids (see ``clean_alert_ids``).
     ``keep`` selects the output columns (default: the ten log columns).
     """
     keep = TRANSFER_COLUMNS if keep is None else keep
-    ids = bounded_broadcast(flagged_ids.select(F.col("acct").alias("_flag_id")))
+    ids = flagged_ids.select(F.col("acct").alias("_flag_id"))
     cleaned = txns.withColumn("from_acct", clean_id(F.col("from_acct"))).withColumn(
         "to_acct", clean_id(F.col("to_acct"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from riskledger.functions.codes import hour_of
 from riskledger.operators import features as feats
 from riskledger.operators.fx import fx_factors, with_amt_twd
-from riskledger.operators.joins import bounded_broadcast
 from riskledger.operators.legs import account_legs as make_legs
 from riskledger.operators.lists import (
     complete_accounts,
@@ -147,11 +146,7 @@ def on_demand_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
     requested = t.predict_accounts().where(F.col("acct").isNotNull())
     legs = on_demand_legs(t.transfers(), t.fx_rates(), requested)
     stats = feats.amount_stats(legs, semantics=feats.ON_DEMAND)
-    big = feats._big_amount_counts(legs, feats.ON_DEMAND, stats)
-    per_acct = stats.join(big, "acct", "left").select(
-        *stats.columns, F.coalesce(F.col("big_amt_count_twd"), F.lit(0).cast("long")).alias("big_amt_count_twd")
-    )
-    return complete_accounts(requested, per_acct)
+    return complete_accounts(requested, feats.with_big_amounts(legs, stats, feats.ON_DEMAND))
 
 
 def on_demand_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +165,7 @@ def account_history(spark: SparkSession, folder: str, acct: str | None = None) -
     The two equality tests reach the Parquet scan as pushed filters.
     """
     t = Tables(spark, folder)
-    txns = t.transfers()
+    txns = t.raw_transfers()
     if acct is None:
         top = (
             txns.where(F.col("to_acct").isNotNull())
@@ -196,7 +191,7 @@ def predict_list_coverage(spark: SparkSession, folder: str) -> DataFrame:
     requested = t.predict_accounts().where(F.col("acct").isNotNull())
     listed = requested.groupBy("acct").agg(F.count(F.lit(1)).alias("listed"))
     ends = make_legs(t.transfers().withColumn("amt_twd", F.col("txn_amt")), self_loop_once=True).select("acct")
-    rows = ends.join(bounded_broadcast(listed.select("acct")), "acct", "left_semi").groupBy("acct").count()
+    rows = ends.join(listed.select("acct"), "acct", "left_semi").groupBy("acct").count()
     return listed.join(rows, "acct", "left").select(
         "acct", "listed", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("transfer_rows")
     )
@@ -221,14 +216,18 @@ def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return txns.groupBy(hour_of(F.col("txn_time")).alias("hour")).agg(F.count(F.lit(1)).alias("transfers"))
 
 
-def approx_counterparties(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct counterparties per account (HyperLogLog++, relative error ``rsd``).
+def approx_counterparties(spark: SparkSession, folder: str, lg_size: int = 12) -> DataFrame:
+    """Approximate distinct counterparties per account by HyperLogLog sketches.
 
-    Sketches merge map-side, so a hub with millions of partners costs one sketch per task.
+    The standard error is about 1.04 / sqrt(2^``lg_size``), 1.6% by default. A sketch holds the few
+    partners of an ordinary account as a short list and takes its full size only for hubs;
+    sketches merge before the shuffle.
     """
     legs = bulk_legs(Tables(spark, folder))
     return legs.groupBy("acct").agg(
-        F.approx_count_distinct("partner", rsd).cast("long").alias("unique_counterparty_approx")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("partner", lg_size)), F.lit(0))
+        .cast("long")
+        .alias("unique_counterparty_approx")
     )
 
 

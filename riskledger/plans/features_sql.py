@@ -209,8 +209,5 @@ WITH busiest AS (
     SELECT to_acct AS a FROM transfers WHERE to_acct IS NOT NULL
     GROUP BY to_acct ORDER BY count(*) DESC, to_acct LIMIT 1
 )
-SELECT from_acct, from_acct_type, to_acct, to_acct_type, is_self_txn,
-       CASE WHEN isnan(txn_amt) THEN NULL ELSE txn_amt END AS txn_amt,
-       txn_date, txn_time, currency_type, channel_type
-FROM transfers, busiest WHERE from_acct = a OR to_acct = a
+SELECT transfers.* FROM transfers, busiest WHERE from_acct = a OR to_acct = a
 """

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.ids import clean_id, is_blank
 from riskledger.operators.fx import fx_factors as make_factors
-from riskledger.operators.joins import bounded_broadcast
 from riskledger.operators.lists import (
     distinct_ids,
     exclude_touching,
@@ -19,7 +18,7 @@ from riskledger.operators.lists import (
 from riskledger.operators.quality import transfer_quality
 from riskledger.operators.routing import clean_alert_ids
 from riskledger.operators.spec import resolve_specs
-from riskledger.plans.features import build_account_features
+from riskledger.schemas import FEATURE_COLUMNS
 from riskledger.sources.tables import Tables
 
 
@@ -85,13 +84,13 @@ def alert_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def transfers_touching_list(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers with either end in the predict list, each once, columns unchanged."""
     t = Tables(spark, folder)
-    return keep_touching(t.transfers(), t.predict_accounts())
+    return keep_touching(t.raw_transfers(), t.predict_accounts())
 
 
 def transfers_excluding_list(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers with neither end in the predict list, as used for training features."""
     t = Tables(spark, folder)
-    return exclude_touching(t.transfers(), t.predict_accounts())
+    return exclude_touching(t.raw_transfers(), t.predict_accounts())
 
 
 def account_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +108,5 @@ def transfer_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_feature_spec(spark: SparkSession, folder: str) -> DataFrame:
     """Each feature spec resolved against the feature table into ordered input columns."""
-    t = Tables(spark, folder)
-    columns = build_account_features(t.transfers(), t.fx_rates(), alerts=t.alerts()).columns
-    return resolve_specs(t.feature_spec(), columns)
+    return resolve_specs(Tables(spark, folder).feature_spec(), ["acct", *FEATURE_COLUMNS, "label"])
 

@@ -5,11 +5,9 @@ from riskledger.plans.features_sql import FX_CTE
 # Unicode white space (Python's str.isspace set), as an RE2 character class.
 _SPACE_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-_TRANSFER_COLUMNS = """from_acct, from_acct_type, to_acct, to_acct_type, is_self_txn,
-       CASE WHEN isnan(txn_amt) THEN NULL ELSE txn_amt END AS txn_amt,
-       txn_date, txn_time, currency_type, channel_type"""
-
-LOAD_TRANSFERS_SQL = f"SELECT {_TRANSFER_COLUMNS} FROM transfers"
+LOAD_TRANSFERS_SQL = """
+SELECT * REPLACE (CASE WHEN isnan(txn_amt) THEN NULL ELSE txn_amt END AS txn_amt) FROM transfers
+"""
 
 PREDICT_LIST_SQL = "SELECT DISTINCT acct FROM predict_accounts WHERE acct IS NOT NULL"
 
@@ -22,14 +20,14 @@ FX_FACTORS_SQL = FX_CTE + """
 SELECT currency, CAST(factor AS DOUBLE) AS factor FROM fx
 """
 
-TRANSFERS_TOUCHING_LIST_SQL = f"""
-SELECT {_TRANSFER_COLUMNS} FROM transfers
+TRANSFERS_TOUCHING_LIST_SQL = """
+SELECT * FROM transfers
 WHERE from_acct IN (SELECT acct FROM predict_accounts WHERE acct IS NOT NULL)
    OR to_acct IN (SELECT acct FROM predict_accounts WHERE acct IS NOT NULL)
 """
 
-TRANSFERS_EXCLUDING_LIST_SQL = f"""
-SELECT {_TRANSFER_COLUMNS} FROM transfers
+TRANSFERS_EXCLUDING_LIST_SQL = """
+SELECT * FROM transfers
 WHERE coalesce(from_acct NOT IN (SELECT acct FROM predict_accounts WHERE acct IS NOT NULL), TRUE)
   AND coalesce(to_acct NOT IN (SELECT acct FROM predict_accounts WHERE acct IS NOT NULL), TRUE)
 """

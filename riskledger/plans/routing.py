@@ -43,7 +43,7 @@ def split_by_alert(spark: SparkSession, folder: str) -> DataFrame:
     routed rows read back from those outputs."""
     t = Tables(spark, folder)
     out_dir = fresh_folder(spark, "split_by_alert")
-    split_by_alert_to(t.transfers(), t.alerts(), out_dir)
+    split_by_alert_to(t.raw_transfers(), t.alerts(), out_dir)
     return read_back(spark, out_dir).select(*TRANSFER_COLUMNS, F.col("route").cast("string"))
 
 
@@ -73,5 +73,5 @@ def route_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def both_flagged_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers whose sender and receiver are both flagged, with cleaned ids."""
     t = Tables(spark, folder)
-    routed = route_by_alert(t.transfers(), clean_alert_ids(t.alerts()))
+    routed = route_by_alert(t.raw_transfers(), clean_alert_ids(t.alerts()))
     return routed.where(F.col("route") == ROUTES[0]).drop("route")

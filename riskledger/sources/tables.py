@@ -45,11 +45,12 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*[c.lstrip(_BOM) for c in df.columns])
 
 
-def read_transfers(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_transfers(spark: SparkSession, path: str, fmt: str | None = None, keep_nan: bool = False) -> DataFrame:
     """The raw transfer log with its fixed ten-column schema.
 
     Columns bind by name, never by position, and a missing column raises. Text codes
-    stay text exactly as stored (leading zeros, case, spaces); NaN amounts become null.
+    stay text exactly as stored (leading zeros, case, spaces); NaN amounts become null
+    unless ``keep_nan`` is set.
     """
     kind = _format_of(path, fmt)
     if kind == "csv":
@@ -59,31 +60,20 @@ def read_transfers(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     missing = [c for c in TRANSFER_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"transfer log {path} lacks columns {missing}")
-    return conform_transfers(spread_thin_scan(raw))
+    return conform_transfers(raw, keep_nan)
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spreads a scan that yields fewer partitions than the session has cores.
+def conform_transfers(raw: DataFrame, keep_nan: bool = False) -> DataFrame:
+    """Select the ten columns by name and cast them to the fixed types.
 
-    A Parquet row group is the smallest unit a scan splits into, so a log stored as a
-    few large row groups is read by a few tasks, and every per-row step after it runs
-    on those few tasks. Such a scan is redistributed round-robin over the cores. A
-    large input already has many partitions and is left as it is (no extra shuffle).
+    NaN amounts become null unless ``keep_nan`` is set, for jobs that pass rows on unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def conform_transfers(raw: DataFrame) -> DataFrame:
-    """Select the ten columns by name, cast them to the fixed types and turn NaN amounts into null."""
     cols = []
     for field in TRANSFER_SCHEMA.fields:
         c = F.col(field.name)
         if field.name == "txn_amt":
-            amt = c.cast("double")
-            c = F.nanvl(amt, F.lit(None).cast("double"))
+            c = c.cast("double")
+            c = c if keep_nan else F.nanvl(c, F.lit(None).cast("double"))
         elif isinstance(field.dataType, T.IntegerType):
             c = c.cast("int")
         else:
@@ -228,7 +218,7 @@ class Tables:
 
     def raw_transfers(self) -> DataFrame:
         """The log exactly as stored, NaN amounts included."""
-        return self.spark.read.parquet(self.path("transfers")).select(*TRANSFER_COLUMNS)
+        return read_transfers(self.spark, self.path("transfers"), keep_nan=True)
 
     def alerts(self) -> DataFrame:
         return read_alerts(self.spark, self.path("alerts"))

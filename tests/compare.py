@@ -30,10 +30,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"  # a value of its own, equal to itself and not to null
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

@@ -4,6 +4,7 @@ the one-amount big count and the no-outgoing ratio in both semantics."""
 
 import pytest
 
+from riskledger.operators import features as feats
 from riskledger.plans.features import build_account_features, build_on_demand_features
 from riskledger.schemas import FEATURE_COLUMNS, TRANSFER_SCHEMA
 
@@ -83,3 +84,15 @@ def test_on_demand_values(frames):
         for acct, want in (("A", a), ("B", b), ("C", c)):
             assert _same(by[acct][name], want), (name, acct, by[acct][name], want)
     assert all(by["ghost"][c] is None for c in FEATURE_COLUMNS)
+
+
+def test_equal_amounts_are_all_big(spark):
+    """Many equal legs, spread over partitions and days, count in full in every form."""
+    rows = [(f"a{i % 300}", 1, 0, 0.1 + i % 300 / 7, i // 300 % 20, "x") for i in range(300 * 23)]
+    legs = spark.createDataFrame(rows, "acct string, is_in int, is_out int, amt_twd double, txn_date int, partner string")
+    legs = legs.repartition(7).selectExpr(
+        "*", "1 as hour", "0 as self_flag", "'TWD' as currency_type", "'03' as channel_type"
+    )
+    for semantics in (feats.BULK, feats.ON_DEMAND):
+        for result in (feats.big_amount_count(legs, semantics), feats.account_features(legs, semantics)):
+            assert {(r["acct"], r["big_amt_count_twd"]) for r in result.collect()} == {(f"a{i}", 23) for i in range(300)}

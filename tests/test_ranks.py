@@ -29,12 +29,9 @@ def test_exact_medians_match_pandas(spark):
     rnd = random.Random(3)
     legs = [("hub", float(rnd.randint(1, 400))) for _ in range(5000)]
     legs += [(f"a{i % 37}", float(rnd.randint(1, 9))) for i in range(400)]
-    legs += [("one", 5.0), ("two", 1.0), ("two", 4.0)]
+    legs += [("one", 5.0), ("two", 1.0), ("two", 4.0), ("signs", -3.5), ("signs", -3.25), ("signs", 0.0), ("signs", 2e6)]
     df = spark.createDataFrame(legs, "acct string, amt_twd double")
     per_amount = df.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n"))
     want = pd.DataFrame(legs, columns=["acct", "amt"]).groupby("acct")["amt"].median().to_dict()
-    # Once with every account ordinary, once with the hub (and the 37 small accounts)
-    # ranked on the split-off path.
-    for limit in (10**9, 5):
-        got = {r["acct"]: r["_median"] for r in exact_medians(per_amount, hot_limit=limit).collect()}
-        assert got == want
+    got = {r["acct"]: r["_median"] for r in exact_medians(per_amount).collect()}
+    assert got == want
