@@ -13,6 +13,8 @@ from riskledger.operators.metrics import (
     ranking_metrics,
     with_alert_labels,
 )
+from riskledger.operators.metrics import score_grain
+from riskledger.operators.ranks import prefix_sums
 from riskledger.sources.tables import Tables
 
 
@@ -72,3 +74,19 @@ def score_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     return conf.join(ranks, "run_id").select(
         "run_id", "rows", "positives", "roc_auc", "average_precision", "f1", "log_loss"
     )
+
+
+def choose_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: the score threshold with the best F1 against the alerts, the highest on ties."""
+    grain = score_grain(_labelled(Tables(spark, folder)), ["run_id"], "prob", "y")
+    ranked = prefix_sums(grain, ["run_id"], "prob", ["_pos", "_neg"])
+    tp = F.col("_pos_total") - F.col("_pos_before")
+    flagged = tp + F.col("_neg_total") - F.col("_neg_before")
+    f1 = F.lit(2.0) * tp / (flagged + F.col("_pos_total"))  # 2 tp + fp + fn is flagged + positives
+    recall = F.when(F.col("_pos_total") > 0, tp / F.col("_pos_total"))
+    candidate = F.struct(
+        f1.alias("f1"), F.col("prob").alias("threshold"), flagged.alias("flagged"), tp.alias("tp"), recall.alias("recall")
+    )
+    best = ranked.groupBy("run_id").agg(F.max(candidate).alias("best")).select("run_id", "best.*")
+    precision = F.col("tp") / F.col("flagged")
+    return best.select("run_id", "threshold", "flagged", "tp", precision.alias("precision"), "recall", "f1")

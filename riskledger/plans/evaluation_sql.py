@@ -65,3 +65,12 @@ WITH a AS ({auc}), p AS ({ap}), f AS ({f1}), ll AS ({ll})
 SELECT ll.run_id, ll.rows, a.positives, a.roc_auc, p.average_precision, f.f1, ll.log_loss
 FROM ll JOIN a USING (run_id) JOIN p USING (run_id) JOIN f USING (run_id)
 """.format(auc=ROC_AUC_SQL, ap=AVERAGE_PRECISION_SQL, f1=F1_AT_THRESHOLD_SQL, ll=SCORE_LOG_LOSS_SQL)
+
+CHOOSE_THRESHOLD_SQL = LABELLED_CTE + """,
+t AS (SELECT c.run_id, c.prob AS threshold, count(*) FILTER (WHERE l.prob >= c.prob) AS flagged,
+             count(*) FILTER (WHERE l.prob >= c.prob AND y = 1) AS tp, count(*) FILTER (WHERE y = 1) AS p
+      FROM (SELECT DISTINCT run_id, prob FROM l) c JOIN l USING (run_id) GROUP BY c.run_id, c.prob)
+SELECT run_id, threshold, flagged, tp, tp / flagged AS precision,
+       CASE WHEN p > 0 THEN tp / p END AS recall, 2.0 * tp / (flagged + p) AS f1
+FROM t QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY 2.0 * tp / (flagged + p) DESC, threshold DESC) = 1
+"""

@@ -17,6 +17,7 @@ CASES = [
     ("f1_at_threshold", ["run_id"]),
     ("score_log_loss", ["run_id"]),
     ("score_evaluation_report", ["run_id"]),
+    ("choose_threshold", ["run_id"]),
 ]
 
 
