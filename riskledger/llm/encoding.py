@@ -19,9 +19,7 @@ from riskledger.llm.words import split_words, text_slices
 END_ID = 1
 BYTE_SYMBOLS = {byte: symbol for symbol, byte in byte_symbols().items()}
 #: Word parts whose ids are kept; the store is emptied when it is full.
-KEPT_PIECES = 300_000
-#: Text encoded at a time; each distinct word in it is looked at once.
-ENCODED_BYTES = 12 << 20
+KEPT_PIECES = 150_000
 PLAIN_WORD = regex.compile(r"(?!.*<\|)[!-~]+")
 #: The vocabulary's own split rule, for lower-case printable ASCII.
 PLAIN_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -89,7 +87,7 @@ def token_pieces(text: Column, size: int, tokenizer: str | None = None) -> Colum
         if path not in _encoders:
             _encoders[path] = WordEncoder(path)
         lengths, sums, counts = [], [], [0]
-        for _, part in text_slices(texts, ENCODED_BYTES):
+        for _, part in text_slices(texts):
             ids, ends = _encoders[path].encode(part)
             start = 0
             for end in ends.tolist():
