@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.schemas import FEATURE_COLUMNS, RECENT_WINDOWS
+from riskledger.session import checkpoint_root
 
 BULK = "bulk"
 ON_DEMAND = "on_demand"
@@ -286,7 +287,11 @@ def with_big_amounts(legs: DataFrame, accounts: DataFrame, semantics: str = BULK
     amounts never count.
     """
     known = legs.where(F.col("amt_twd").isNotNull())
-    per_amount = known.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n"))
+    # Both grains are needed more than once; they are written once, so that the log is read
+    # once for each.
+    checkpoint_root(legs.sparkSession)
+    accounts = accounts.checkpoint()
+    per_amount = known.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     spread = F.coalesce("amt_twd_std", F.lit(0.0)) if semantics == BULK else F.col("amt_twd_std")
     limits = (
         exact_medians(per_amount)

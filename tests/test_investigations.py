@@ -108,3 +108,24 @@ def test_point_in_time_features(spark, medium_dir):
         legs[r["from_acct"]] += 1
         legs[r["to_acct"]] += 1
     assert all(r["txn_count"] == legs[r["acct"]] for r in found if r["snapshot_day"] == 90)
+
+
+def test_route_amounts_sum_up_the_days(spark, odd_dir):
+    sums = defaultdict(lambda: [0, 0.0])
+    for r in investigations.route_flow_matrix(spark, odd_dir).collect():
+        sums[r["route"]][0] += r["transfers"]
+        sums[r["route"]][1] += r["amt_twd_sum"]
+    for r in routing.route_amounts(spark, odd_dir).collect():
+        assert (r["transfers"], r["amt_twd_sum"]) == pytest.approx(tuple(sums[r["route"]]))
+
+
+def test_alert_coverage(spark, odd_dir, log):
+    flagged, rows = log
+    alerts = [r["acct"] for r in Tables(spark, odd_dir).alerts().collect()]
+    raw = {a for a in alerts if a is not None and a.strip()}
+    ends = {r[c] for *_, r in rows for c in ("from_acct", "to_acct")}
+    clean_ends = {end for sender, receiver, *_ in rows for end in (sender, receiver)}
+    found = lists.alert_coverage(spark, odd_dir).first()
+    expected = (len(alerts), len(raw), len(flagged), len(raw & ends), len(flagged & clean_ends))
+    names = ("alert_rows", "raw_ids", "clean_ids", "raw_in_transfers", "clean_in_transfers")
+    assert tuple(found[name] for name in names) == expected

@@ -22,15 +22,30 @@ def test_no_python_or_nested_loops(spark, small_dir, job):
         assert bad not in plan, bad
 
 
+def _log_scans(df) -> list[str]:
+    return [line for line in _plan(df).splitlines() if "FileScan parquet" in line and "transfers" in line]
+
+
 def test_log_scans_are_pruned(spark, small_dir):
-    plan = _plan(features.account_features(spark, small_dir))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "transfers" in line]
-    assert len(scans) >= 3
+    scans = _log_scans(features.account_features(spark, small_dir))
     widths = sorted(len(re.search(r"FileScan parquet \[([^\]]*)\]", s).group(1).split(",")) for s in scans)
     assert widths[0] == 2
     assert max(widths) < 10
 
 
+@pytest.mark.parametrize(
+    "job,scans",
+    [
+        (features.account_interarrival, 1),
+        (features.account_recent_activity, 1),
+        (features.account_big_amounts, 0),  # two for grains that are stored before
+        (features.account_features, 2),  # after the same two
+    ],
+)
+def test_number_of_log_scans(spark, small_dir, job, scans):
+    assert len(_log_scans(job(spark, small_dir))) == scans
+
+
 def test_history_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(features.account_history(spark, small_dir))
     assert "PushedFilters: [Or(EqualTo(from_acct" in plan
