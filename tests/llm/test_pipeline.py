@@ -49,5 +49,6 @@ def test_stages(spark, tmp_path):
 def test_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     for _, stage in STAGES:
+        assert stage(spark, docs.limit(0), odd_dir).count() == 0
         docs = stage(spark, docs, odd_dir)
-        assert stage(spark, docs.limit(0), odd_dir).count() == 0 if "text" in docs.columns else docs.count() > 0
+    assert docs.count() > 0
