@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large and small stars in turn: each node's greater neighbours, then its smaller ones, are
     tied to the smallest node near it, until every component is one star. A node's smallest
-    neighbour is a partial aggregate, so a hub's links never meet in one task.
+    neighbour is a partial aggregate; a hub's links then meet it in a join that Spark splits
+    where a partition is too large.
     """
     checkpoint_root(links.sparkSession)
     links = links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from riskledger.operators.lists import distinct_ids, exclude_touching, label_accounts, log_accounts
 from riskledger.operators.routing import clean_alert_ids
 from riskledger.operators.split import assign_split
-from riskledger.plans.features import build_account_features
-from riskledger.schemas import FEATURE_COLUMNS
+from riskledger.plans.features import build_account_features, build_on_demand_features
+from riskledger.schemas import CATEGORICAL_FEATURES, FEATURE_COLUMNS
 from riskledger.session import fresh_folder
 from riskledger.sources.sinks import read_back, write_table
 from riskledger.sources.tables import Tables, read_features
@@ -132,6 +132,39 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feature_profile(features: DataFrame, prefix: str) -> DataFrame:
+    """One row per feature: how many rows have it, the share without it, and its mean.
+
+    The share is null for a table without rows, the mean for text.
+    """
+    text = set(CATEGORICAL_FEATURES)
+    sums = features.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count(c).alias(f"{c}_n") for c in FEATURE_COLUMNS],
+        *[F.avg(c).alias(f"{c}_mean") for c in FEATURE_COLUMNS if c not in text],
+    )
+    parts = ", ".join(
+        f"'{c}', {c}_n, 1 - {c}_n / nullif(n, 0), " + ("double(null)" if c in text else f"{c}_mean") for c in FEATURE_COLUMNS
+    )
+    names = f"feature, {prefix}_count, {prefix}_null_share, {prefix}_mean"
+    return sums.selectExpr(f"stack({len(FEATURE_COLUMNS)}, {parts}) as ({names})")
+
+
+def account_features_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature in the train set, the predict set and the on-demand features beside each
+    other, to catch shifts before scoring."""
+    t = Tables(spark, folder)
+    txns, fx_rates, listed = t.transfers(), t.fx_rates(), t.predict_accounts()
+    ids = distinct_ids(listed)
+    training = assign_split(build_account_features(exclude_touching(txns, ids), fx_rates))
+    profiles = [
+        feature_profile(training.where(F.col("split") == "train"), "train"),
+        feature_profile(build_account_features(txns, fx_rates, accounts=ids), "predict"),
+        feature_profile(build_on_demand_features(txns, fx_rates, listed), "on_demand"),
+    ]
+    return profiles[0].join(profiles[1], "feature").join(profiles[2], "feature")
+
+
 def positive_weight(labelled: DataFrame, explicit: float | None = None) -> DataFrame:
     """positives, negatives and pos_weight = negatives / max(1, positives); an explicit
     value replaces the computed weight."""

@@ -5,6 +5,9 @@ import os
 import pytest
 
 from riskledger.plans import datasets
+from riskledger.plans.features import build_account_features, build_on_demand_features
+from riskledger.schemas import FEATURE_COLUMNS
+from riskledger.sources.tables import Tables
 from tests.compare import duck
 
 
@@ -40,3 +43,23 @@ def test_class_weight_law(spark, odd_dir):
     assert row["pos_weight"] == pytest.approx(row["negatives"] / max(1, row["positives"]))
     explicit = datasets.positive_weight(spark.createDataFrame([(1,), (0,)], "label int"), explicit=3.5).first()
     assert explicit["pos_weight"] == 3.5
+
+
+def test_feature_drift(spark, small_dir):
+    t = Tables(spark, small_dir)
+    found = {r["feature"]: r for r in datasets.account_features_drift(spark, small_dir).collect()}
+    assert set(found) == set(FEATURE_COLUMNS)
+    listed = t.predict_accounts()
+    frames = {
+        "predict": build_account_features(t.transfers(), t.fx_rates(), accounts=listed).toPandas(),
+        "on_demand": build_on_demand_features(t.transfers(), t.fx_rates(), listed).toPandas(),
+    }
+    for name, frame in frames.items():
+        for feature, row in found.items():
+            assert row[f"{name}_count"] == frame[feature].count()
+            assert row[f"{name}_null_share"] == pytest.approx(frame[feature].isna().mean())
+            if feature == "channel_type_mode":
+                assert row[f"{name}_mean"] is None
+            elif frame[feature].count():
+                assert row[f"{name}_mean"] == pytest.approx(frame[feature].mean())
+    assert found["txn_count"]["train_null_share"] == 0
