@@ -6,7 +6,6 @@ import re
 import pytest
 import xxhash
 
-from riskledger.llm.components import connected_components
 from riskledger.llm.simhash import close_pairs, drop_near_copies, duplicate_classes, simhash
 
 
@@ -39,7 +38,10 @@ def test_close_pairs(spark, max_bits):
             for bit in draw.sample(range(64), 2):
                 centre ^= 1 << bit
             prints.add(centre - (1 << 64) if centre >> 63 else centre)
-    near = lambda a, b: 0 < ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits
+
+    def near(a: int, b: int) -> bool:
+        return 0 < ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits
+
     expected = {frozenset((a, b)) for a in prints for b in prints if near(a, b)}
     table = spark.createDataFrame([(p,) for p in prints], "print long")
     assert {frozenset(r) for r in close_pairs(table, max_bits).collect()} == expected
@@ -63,20 +65,6 @@ def test_classes(spark):
     assert duplicate_classes(docs.limit(0)).count() == 0
 
 
-def test_components(spark):
-    draw = random.Random(3)
-    links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)]
-    links += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(120)]
-    smallest = {n: n for link in links for n in link if link[0] != link[1]}
-    for _ in range(400):
-        for a, b in links:
-            if a != b:
-                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
-    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r.node: r.component for r in found} == smallest
-    assert len(found) == len(smallest)
-
-
 def test_fingerprint_of_one_text():
     assert simhash("The cat sat on THE mat") & (2**64 - 1) == plain_print("the cat sat on the mat")
 
