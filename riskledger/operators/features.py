@@ -20,6 +20,8 @@ and the big-amount count is 0 when the deviation is undefined.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -238,7 +240,7 @@ def trailing_activity(legs: DataFrame, windows: tuple[int, ...] = RECENT_WINDOWS
 
 # Amounts are ranked inside ranges that are about 1/RANGES_PER_E wide, relative to the
 # amount. Real amounts have two decimals, so a range holds few distinct ones.
-RANGES_PER_E = 1000
+RANGES_PER_E = 100
 
 
 def exact_medians(per_amount: DataFrame) -> DataFrame:
@@ -287,11 +289,12 @@ def with_big_amounts(legs: DataFrame, accounts: DataFrame, semantics: str = BULK
     amounts never count.
     """
     known = legs.where(F.col("amt_twd").isNotNull())
-    # Both grains are needed more than once; they are written once, so that the log is read
-    # once for each.
+    per_amount = known.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n"))
+    # Both grains are needed more than once; they are written once, side by side, so that the
+    # log is read once for each.
     checkpoint_root(legs.sparkSession)
-    accounts = accounts.checkpoint()
-    per_amount = known.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    with ThreadPoolExecutor(2) as pool:
+        accounts, per_amount = pool.map(lambda grain: grain.checkpoint(), (accounts, per_amount))
     spread = F.coalesce("amt_twd_std", F.lit(0.0)) if semantics == BULK else F.col("amt_twd_std")
     limits = (
         exact_medians(per_amount)
