@@ -1,14 +1,13 @@
 """Language-model scores of texts: a context-tree model beside a plain word model.
 
-A text is its lower-cased words and one end mark. The context-tree model spells each word byte by
-byte up to the space behind it; contexts are the bytes before, back to the space in front of the word,
-and the end mark is a word without letters. So a word always has the same probability, and the
-models need to be asked once for each distinct word, not for each place in a text.
-
-Documents are dealt into blocks of bounded size. Each block names its distinct words, the
-corpus counts and word probabilities come back to the blocks that asked, and every text is
-summed there. The model's contexts reach the words in the same way. Neither the vocabulary nor the
-tree is ever held in one place.
+A text is its lower-cased words and one end mark, the empty word. The context-tree model reads it
+byte by byte, with one space behind each word, and its contexts are the bytes before, whatever
+words they belong to. So the score depends on the order of the words.
+
+Documents are dealt into blocks of bounded size. Each block names its distinct words and its
+distinct pairs of context and next byte; their corpus counts and probabilities come back to the
+blocks that asked, and every text is summed there. Neither the vocabulary nor the tree is ever
+held in one place.
 """
 
 from __future__ import annotations
@@ -21,11 +20,21 @@ from pyspark.sql import functions as F
 
 from riskledger.llm.context_tree import Root, Subtree
 from riskledger.llm.tables import stored
-from riskledger.llm.words import Words, split_words, text_slices
+from riskledger.llm.words import Words, map_bytes, split_words, text_slices
 
 SPACE = 0x20
 BLOCK_BYTES = 16 << 20
-WORDS_PER_LOT = 250_000
+SLICE_BYTES = 2 << 20
+
+
+def _folded_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint8)
+    table[0x41:0x5B] += 0x20
+    table[0x09:0x0E] = SPACE
+    return table
+
+
+FOLDED = _folded_table()
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -37,41 +46,33 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(code, np.insert(words.text, ends, np.arange(len(texts))), distinct, len(texts))
 
 
-def _spelled(words: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Context and next byte, packed in one number, for every byte of every word and the space
-    behind it; and the place of each word's first one."""
-    words = pa.concat_arrays([words.cast(pa.large_string()), pa.array([""], pa.large_string())])
-    _, offsets, data = words.buffers()
-    ends = np.frombuffer(offsets, np.int64)[1 : len(words)]
-    letters = np.frombuffer(data, np.uint8)[: ends[-1] if len(ends) else 0] if data else np.zeros(0, np.uint8)
-    spelled = np.insert(letters, ends, SPACE).astype(np.int64)
-    sizes = np.diff(ends, prepend=0) + 1
-    starts = np.cumsum(sizes) - sizes
-    inside = np.arange(len(spelled)) - np.repeat(starts, sizes)
-    grams = spelled.copy()
-    for back in range(1, depth + 1):
-        before = np.roll(spelled, back)
-        before = np.where(inside >= back, before, np.where(inside == back - 1, SPACE, 0))
-        grams |= before << 8 * back
-    return grams, starts
-
+def _spelled(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Context and next byte, packed in one number, for every byte of the texts; and each one's text.
 
-def word_scores(vocabulary: DataFrame, depth: int) -> DataFrame:
-    """Replace lot in rows of (lot, word, count, blocks) by log10_chance, the word's log10 probability."""
+    The context of a text's first byte is a space, with zeros before it.
+    """
+    head, tail, between = (pa.scalar(x, pa.large_string()) for x in ("\0" * (depth - 1) + " ", "  ", ""))
+    framed = map_bytes(pc.binary_join_element_wise(head, texts, tail, between), FOLDED)
+    _, offsets, data = framed.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[: len(framed) + 1]
+    letters = np.frombuffer(data, np.uint8)[: bounds[-1]]
+    is_space = letters == SPACE
+    kept = np.ones(len(letters), bool)
+    kept[1:] = ~(is_space[1:] & is_space[:-1])
+    kept[bounds[:-1]] = kept[bounds[1:] - 1] = True  # the last space is the end mark
+    counted = np.ones(len(letters), bool)
+    counted[np.add.outer(bounds[:-1], np.arange(depth))] = False
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))[kept]
+    letters, counted = letters[kept], counted[kept]
+    grams = letters.astype(np.int64)
+    for back in range(1, depth + 1):
+        grams[back:] |= letters[:-back].astype(np.int64) << 8 * back
+    return grams[counted], text[counted]
 
-    def grams_of(rows: pa.Table) -> pa.Table:
-        words = rows["word"].combine_chunks()
-        grams, starts = _spelled(words, depth)
-        sizes = np.diff(starts, append=len(grams))
-        distinct, place = np.unique(grams, return_inverse=True)
-        counts = np.bincount(place, np.repeat(rows["count"].to_numpy(), sizes), len(distinct))
-        lot = np.full(len(distinct), rows["lot"][0].as_py() if len(rows) else 0)
-        return pa.table({"lot": lot, "gram": distinct, "count": counts})
 
-    in_lots = vocabulary.groupBy("lot").applyInArrow(grams_of, "lot long, gram long, count double")
-    grams = in_lots.groupBy("gram").agg(F.sum("count").alias("count"), F.collect_list("lot").alias("lots"))
-    nearest = F.shiftright("gram", 8).bitwiseAND(0xFF)
-    grams = stored(grams.withColumn("nearest", nearest), "grams")
+def gram_chances(grams: DataFrame, depth: int) -> DataFrame:
+    """Rows of (block, gram, log10_chance) from rows of (gram, count, blocks)."""
+    grams = grams.withColumn("nearest", F.shiftright("gram", 8).bitwiseAND(0xFF))
 
     def subtree(rows: pa.Table) -> Subtree:
         gram = rows["gram"].to_numpy()
@@ -89,21 +90,10 @@ def word_scores(vocabulary: DataFrame, depth: int) -> DataFrame:
 
     def chances(rows: pa.Table) -> pa.Table:
         found = pa.array(subtree(rows).log10_chances(root))
-        return pa.table({"gram": rows["gram"], "lots": rows["lots"], "log10_chance": found})
-
-    known = grams.groupBy("nearest").applyInArrow(chances, "gram long, lots array<long>, log10_chance double")
-    known = known.select(F.explode("lots").alias("lot"), "gram", "log10_chance")
-
-    def spell(rows: pa.Table, known: pa.Table) -> pa.Table:
-        grams, starts = _spelled(rows["word"].combine_chunks(), depth)
-        order = np.argsort(known["gram"].to_numpy())
-        place = np.searchsorted(known["gram"].to_numpy(), grams, sorter=order)
-        chance = known["log10_chance"].to_numpy()[order[place]]
-        total = np.add.reduceat(chance, starts) if len(starts) else chance
-        return rows.drop_columns(["lot"]).append_column("log10_chance", pa.array(total))
+        return pa.table({"gram": rows["gram"], "blocks": rows["blocks"], "log10_chance": found})
 
-    schema = "word string, count long, blocks array<long>, log10_chance double"
-    return vocabulary.groupBy("lot").cogroup(known.groupBy("lot")).applyInArrow(spell, schema)
+    known = grams.groupBy("nearest").applyInArrow(chances, "gram long, blocks array<long>, log10_chance double")
+    return known.select(F.explode("blocks").alias("block"), "gram", "log10_chance")
 
 
 def score_texts(
@@ -126,41 +116,50 @@ def score_texts(
         F.col(text).alias("text"),
     )
 
-    def words_of(rows: pa.Table) -> pa.Table:
+    def seen_in(rows: pa.Table) -> pa.Table:
         training = rows["is_training"].to_numpy()
-        tables = []
-        for first, part in text_slices(rows["text"].combine_chunks()):
+        tables: dict[str, list[pa.Table]] = {"word": [], "gram": []}
+        for first, part in text_slices(rows["text"].combine_chunks(), SLICE_BYTES):
+            learned = training[first : first + len(part)]
             tokens = _tokens(part)
-            learned = tokens.code[training[first : first + len(part)][tokens.text]]
-            counts = np.bincount(learned, minlength=len(tokens.distinct))
-            tables.append(pa.table({"word": tokens.distinct, "count": counts}))
-        summed = pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        block = pa.repeat(rows["block"][0], len(summed))
-        return pa.table([block, summed["word"].cast(pa.string()), summed["count_sum"]], ["block", "word", "count"])
-
-    in_blocks = rows.groupBy("block").applyInArrow(words_of, "block long, word string, count long")
-    vocabulary = in_blocks.groupBy("word").agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks"))
-    vocabulary = stored(vocabulary, "vocabulary")
-    n_words, n_learned, train_tokens = vocabulary.agg(
-        F.count("*"), F.count_if(F.col("count") > 0), F.coalesce(F.sum("count"), F.lit(0))
-    ).first()
-    lot = F.pmod(F.xxhash64("word"), F.lit(1 + n_words // WORDS_PER_LOT))
-    scored = word_scores(vocabulary.select(lot.alias("lot"), "*"), depth)
-    asked = scored.select(F.explode("blocks").alias("block"), "word", "count", "log10_chance")
-    seen = float(train_tokens + n_learned + 1)
+            counts = np.bincount(tokens.code[learned[tokens.text]], minlength=len(tokens.distinct))
+            tables["word"].append(pa.table({"word": tokens.distinct.cast(pa.string()), "count": counts}))
+            grams, text = _spelled(part, depth)
+            coded = pa.array(grams).dictionary_encode()
+            counts = np.bincount(coded.indices.to_numpy()[learned[text]], minlength=len(coded.dictionary))
+            tables["gram"].append(pa.table({"gram": coded.dictionary, "count": counts}))
+        found = []
+        for kind, parts in tables.items():
+            summed = pa.concat_tables(parts).group_by(kind, use_threads=False).aggregate([("count", "sum")])
+            found.append(summed.rename_columns({"count_sum": "count"}))
+        both = pa.concat_tables(found, promote_options="default")
+        block = pa.repeat(rows["block"][0], len(both))
+        return pa.table([block, both["word"], both["gram"], both["count"]], ["block", "word", "gram", "count"])
+
+    in_blocks = rows.groupBy("block").applyInArrow(seen_in, "block long, word string, gram long, count long")
+    seen = in_blocks.groupBy("word", "gram").agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks"))
+    seen = stored(seen, "vocabulary")
+    vocabulary = seen.filter("word is not null")
+    n_learned, train_tokens = vocabulary.agg(F.count_if(F.col("count") > 0), F.coalesce(F.sum("count"), F.lit(0))).first()
+    chances = gram_chances(seen.filter("gram is not null").drop("word"), depth)
+    asked = vocabulary.select(F.explode("blocks").alias("block"), "word", "count").unionByName(chances, True)
+    n_base = float(train_tokens + n_learned + 1)
 
     def score(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        words = asked["word"].combine_chunks().cast(pa.large_string())
-        count, chance = asked["count"].to_numpy(), asked["log10_chance"].to_numpy()
-        base = np.log10((count + 1) / seen)
+        of_words, of_grams = asked.filter(pc.field("word").is_valid()), asked.filter(pc.field("gram").is_valid())
+        words, count = of_words["word"].combine_chunks().cast(pa.large_string()), of_words["count"].to_numpy()
+        known, chance = of_grams["gram"].combine_chunks(), of_grams["log10_chance"].to_numpy()
+        base = np.log10((count + 1) / n_base)
         sums = []
-        for _, part in text_slices(rows["text"].combine_chunks()):
+        for _, part in text_slices(rows["text"].combine_chunks(), SLICE_BYTES):
             tokens = _tokens(part)
             place = pc.index_in(tokens.distinct, words).to_numpy(zero_copy_only=False)
-            sizes = pc.binary_length(tokens.distinct).to_numpy(zero_copy_only=False) + 1
-            weights = [np.ones(len(place)), count[place] > 0, sizes, base[place], chance[place]]
-            sums.append(np.stack([tokens.per_text(weight[tokens.code]) for weight in weights], 1))
-        n_tokens, n_known, n_bytes, base_score, total = np.concatenate(sums).T
+            weights = [np.ones(len(place)), count[place] > 0, base[place]]
+            grams, text = _spelled(part, depth)
+            total = np.bincount(text, chance[pc.index_in(pa.array(grams), known).to_numpy()], len(part))
+            of_text = [tokens.per_text(weight[tokens.code]) for weight in weights]
+            sums.append(np.stack([*of_text, np.bincount(text, minlength=len(part)), total], 1))
+        n_tokens, n_known, base_score, n_bytes, total = np.concatenate(sums).T
         whole = [pa.array(x.astype(np.int64)) for x in (n_tokens, n_known, n_bytes)]
         return pa.table(
             [rows["key"], rows["is_training"], *whole, pa.array(base_score), pa.array(total)],

@@ -16,9 +16,9 @@ def tokens(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [""]
 
 
-def spelled(word: str):
-    """Every byte of a word and the space behind it, with the bytes before it, nearest first."""
-    coded = b"\0" * DEPTH + b" " + word.encode() + b" "
+def spelled(text: str | None):
+    """Every byte of a text's words, each with a space behind it, and the bytes before it, nearest first."""
+    coded = b"\0" * DEPTH + b" " + b"".join(word.encode() + b" " for word in tokens(text))
     for at in range(DEPTH + 1, len(coded)):
         yield coded[at], tuple(coded[at - DEPTH : at][::-1])
 
@@ -26,11 +26,11 @@ def spelled(word: str):
 class PlainTree:
     """One context tree for each binary choice, worked out node by node."""
 
-    def __init__(self, words: list[str]):
+    def __init__(self, texts: list[str | None]):
         self.counts: Counter = Counter()
         self.children: dict = {}
-        for word in words:
-            for byte, context in spelled(word):
+        for text in texts:
+            for byte, context in spelled(text):
                 for bit in range(8):
                     choice, value = (bit, byte >> (8 - bit)), byte >> (7 - bit) & 1
                     for depth in range(DEPTH + 1):
@@ -65,10 +65,10 @@ class PlainTree:
         share = 0.5 * math.exp(self.own(choice, context[:depth]) - self.weighted(choice, context[:depth]))
         return share * own + (1 - share) * below
 
-    def log10(self, word: str) -> float:
+    def log10(self, text: str | None) -> float:
         return sum(
             math.log10(self.chance((bit, byte >> (8 - bit)), context, byte >> (7 - bit) & 1) or 0.5)
-            for byte, context in spelled(word)
+            for byte, context in spelled(text)
             for bit in range(8)
         )
 
@@ -82,7 +82,7 @@ def test_scores(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, score boolean")
     found = {r.doc_id: r for r in score_texts(docs, F.col("score"), depth=DEPTH).collect()}
     learned = [word for text in TEXTS for word in tokens(text)]
-    counts, tree = Counter(learned), PlainTree(learned)
+    counts, tree = Counter(learned), PlainTree(TEXTS)
     assert len(found) == len(rows)
     for key, text, training in rows:
         words, row = tokens(text), found[key]
@@ -90,10 +90,19 @@ def test_scores(spark):
         assert (row.n_tokens, row.n_known) == (len(words), sum(counts[w] > 0 for w in words))
         base = sum(math.log10((counts[w] + 1) / (len(learned) + len(counts) + 1)) for w in words)
         assert row.base_score == pytest.approx(base)
-        assert row.score == pytest.approx(sum(tree.log10(w) for w in words), rel=1e-7)
+        assert row.score == pytest.approx(tree.log10(text), rel=1e-7)
         assert row.n_bytes == sum(len(w.encode()) + 1 for w in words)
 
 
+def test_word_order_counts(spark):
+    rows = [(i, "red wine and white bread", True) for i in range(20)]
+    rows += [(20, "red wine and white bread", False), (21, "bread white and wine red", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean")
+    found = {r.doc_id: r for r in score_texts(docs, F.col("learned")).collect()}
+    assert found[20].base_score == pytest.approx(found[21].base_score)
+    assert found[20].score > found[21].score + 1
+
+
 def test_without_training_and_without_rows(spark):
     docs = spark.createDataFrame([(1, "ab"), (1, "ab")], "doc_id long, text string")
     rows = score_texts(docs, F.lit(False)).collect()
