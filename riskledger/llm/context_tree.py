@@ -9,7 +9,7 @@ any counts is passed over: the longest counted one then decides.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -32,66 +32,81 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-@dataclass
-class Root:
-    """Choices counted without any context and, for the nodes below, their weighted log sum."""
+class Levels:
+    """Nodes of the trees from the depth ``deepest`` up to the depth ``top``.
 
-    zeros: np.ndarray
-    ones: np.ndarray
-    below: np.ndarray
+    A node is one number: the bytes of its context, the nearest lowest, above eight bits for the
+    choice. Nodes are distinct. ``below`` are the weighted log sums of their children, or None if
+    they have none. ``parents`` are the nodes above the top ones, with ``sums`` of the zeros,
+    ones and weighted logs that the given nodes bring them.
+    """
 
-    @classmethod
-    def empty(cls) -> Root:
-        return cls(*np.zeros((3, 1 << BITS)))
+    def __init__(
+        self, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, deepest: int, top: int
+    ):
+        self.path = []
+        for depth in range(deepest, top - 1, -1):
+            own = estimate(zeros, ones)
+            weighted = own if below is None else np.logaddexp(HALF + own, HALF + below)
+            share = np.ones(len(own)) if below is None else np.exp(HALF + own - weighted)
+            nodes, parent = np.unique(nodes & ((1 << 8 * depth) - 1), return_inverse=True)
+            self.path.append((zeros, ones, share, parent))
+            zeros, ones, below = (np.bincount(parent, x, len(nodes)) for x in (zeros, ones, weighted))
+        self.parents, self.sums = nodes, (zeros, ones, below)
+
+    def forecast(self, above: np.ndarray) -> np.ndarray:
+        """What each of the deepest nodes, with all above it, says about a one.
+
+        Three rows: the chance if no deeper context is counted; else a fixed part, and the weight of
+        the deeper context's chance. ``above`` holds the same for ``parents``.
+        """
+        alone, fixed, passed = above
+        for zeros, ones, share, parent in reversed(self.path):
+            alone, fixed, passed = alone[parent], fixed[parent], passed[parent]
+            own = (ones + 0.5) / (zeros + ones + 1)
+            alone = np.where(zeros + ones > 0, fixed + passed * own, alone)
+            fixed, passed = fixed + passed * share * own, passed * (1 - share)
+        return np.stack([alone, fixed, passed])
+
+
+#: Above the root: an even chance, which any count replaces.
+NOTHING = np.array([[0.5], [0.0], [1.0]])
+
+
+def _choices(grams: np.ndarray, counts: np.ndarray, depth: int, top: int) -> Iterator[tuple[Levels, np.ndarray, np.ndarray]]:
+    """For each of the eight choices: its levels, and each gram's deepest node and value."""
+    following = grams & 0xFF
+    for bit in range(BITS):
+        choice = 1 << bit | following >> (BITS - bit)
+        is_one = (following >> (BITS - 1 - bit) & 1).astype(bool)
+        nodes, node = np.unique(grams & ~0xFF | choice, return_inverse=True)
+        ones = np.bincount(node, counts * is_one, len(nodes))
+        zeros = np.bincount(node, counts * ~is_one, len(nodes))
+        yield Levels(nodes, zeros, ones, None, depth, top), node, is_one
+
+
+def upper_sums(grams: np.ndarray, counts: np.ndarray, depth: int, top: int) -> tuple[np.ndarray, ...]:
+    """Nodes of the depth ``top`` - 1, and the zeros, ones and weighted logs that these grams add.
+
+    A gram is a context of ``depth`` bytes, the nearest lowest, above the byte that follows. Grams are
+    distinct, counts may be 0, and all grams that share the nearest ``top`` bytes must be given.
+    """
+    parts = [(levels.parents, *levels.sums) for levels, _, _ in _choices(grams, counts, depth, top)]
+    return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-class Subtree:
-    """The trees' part for contexts that end in one byte.
+def log10_chances(
+    grams: np.ndarray, counts: np.ndarray, depth: int, top: int, upper_nodes: np.ndarray, upper: np.ndarray
+) -> np.ndarray:
+    """Log10 probability of each gram's last byte after its context.
 
-    ``contexts`` hold ``depth`` bytes each, the nearest lowest; ``following`` are the bytes after
-    them and ``counts`` how often; pairs are distinct, and counts may be 0.
+    ``upper`` is the forecast of ``upper_nodes``, the sorted nodes of the depth ``top`` - 1.
     """
-
-    def __init__(self, contexts: np.ndarray, following: np.ndarray, counts: np.ndarray, depth: int):
-        self.following, self.levels = following.astype(np.int64), []
-        self.summary = Root.empty()
-        for bit in range(BITS):
-            choice = 1 << bit | self.following >> (BITS - bit)
-            is_one = (self.following >> (BITS - 1 - bit) & 1).astype(bool)
-            path, child, below = [], None, None
-            for level in range(depth, 0, -1):
-                key = (contexts & ((1 << 8 * level) - 1)) << BITS | choice
-                _, first, node = np.unique(key, return_index=True, return_inverse=True)
-                ones = np.bincount(node, counts * is_one)
-                zeros = np.bincount(node, counts) - ones
-                own = estimate(zeros, ones)
-                if below is None:
-                    weighted, share = own, np.ones(len(own))
-                else:
-                    parent = node[child]  # of each node one level deeper
-                    weighted = np.logaddexp(HALF + own, HALF + np.bincount(parent, below, len(own)))
-                    share = np.exp(HALF + own - weighted)
-                path.append((node, zeros, ones, share))
-                child, below = first, weighted
-            self.levels.append((choice, is_one, path))
-            nodes = choice[child]
-            self.summary.zeros[nodes], self.summary.ones[nodes], self.summary.below[nodes] = zeros, ones, below
-
-    def log10_chances(self, root: Root) -> np.ndarray:
-        """Log10 probability of each following byte after its context."""
-        total = np.zeros(len(self.following))
-        root_own = estimate(root.zeros, root.ones)
-        root_share = np.exp(HALF + root_own - np.logaddexp(HALF + root_own, HALF + root.below))
-        for choice, is_one, path in self.levels:
-            chance = np.full(len(choice), np.nan)
-            steps = [*path, (choice, root.zeros, root.ones, root_share)]
-            for node, zeros, ones, share in steps:
-                zeros, ones, share = zeros[node], ones[node], share[node]
-                own = (np.where(is_one, ones, zeros) + 0.5) / (zeros + ones + 1)
-                mixed = np.where(np.isnan(chance), own, share * own + (1 - share) * chance)
-                chance = np.where(zeros + ones > 0, mixed, np.nan)
-            total += np.log10(np.where(np.isnan(chance), 0.5, chance))
-        return total
+    total = np.zeros(len(grams))
+    for levels, node, is_one in _choices(grams, counts, depth, top):
+        one = levels.forecast(upper[:, np.searchsorted(upper_nodes, levels.parents)])[0][node]
+        total += np.log10(np.where(is_one, one, 1 - one))
+    return total

@@ -18,13 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.llm.context_tree import Root, Subtree
+from riskledger.llm.context_tree import NOTHING, Levels, log10_chances, upper_sums
 from riskledger.llm.tables import stored
 from riskledger.llm.words import Words, map_bytes, split_words, text_slices
 
 SPACE = 0x20
 BLOCK_BYTES = 16 << 20
 SLICE_BYTES = 2 << 20
+GRAMS_PER_LOT = 1 << 16
+
+#: Grams are grouped by this many of their nearest bytes; the nodes above are few.
+SHARED_BYTES = 2
 
 
 def _folded_table() -> np.ndarray:
@@ -72,27 +76,27 @@ def _spelled(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 def gram_chances(grams: DataFrame, depth: int) -> DataFrame:
     """Rows of (block, gram, log10_chance) from rows of (gram, count, blocks)."""
-    grams = grams.withColumn("nearest", F.shiftright("gram", 8).bitwiseAND(0xFF))
-
-    def subtree(rows: pa.Table) -> Subtree:
-        gram = rows["gram"].to_numpy()
-        return Subtree(gram >> 8, gram & 0xFF, rows["count"].to_numpy(), depth)
+    top = min(depth, SHARED_BYTES)
+    nearest = F.shiftright("gram", 8).bitwiseAND((1 << 8 * top) - 1)
+    lot = F.pmod(F.xxhash64(nearest), F.lit(1 + grams.count() // GRAMS_PER_LOT))
+    lots = grams.select(lot.alias("lot"), "gram", "count").groupBy("lot")
 
     def summary(rows: pa.Table) -> pa.Table:
-        top = subtree(rows).summary
-        return pa.table({"choice": np.arange(len(top.ones)), "zeros": top.zeros, "ones": top.ones, "below": top.below})
+        sums = upper_sums(rows["gram"].to_numpy(), rows["count"].to_numpy(), depth, top)
+        return pa.table(list(sums), ["node", "zeros", "ones", "below"])
 
-    # One row for each binary choice: 256 come to the driver, whatever the corpus.
-    tops = grams.groupBy("nearest").applyInArrow(summary, "choice long, zeros double, ones double, below double")
-    root = Root.empty()
-    for row in tops.groupBy("choice").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).collect():
-        root.zeros[row[0]], root.ones[row[0]], root.below[row[0]] = row[1:]
+    # Contexts of one byte: at most 65,280 rows come to the driver, whatever the corpus.
+    sums = lots.applyInArrow(summary, "node long, zeros double, ones double, below double")
+    sums = sums.groupBy("node").agg(*[F.sum(x).alias(x) for x in ("zeros", "ones", "below")]).orderBy("node").toArrow()
+    nodes, *counted = (column.to_numpy() for column in sums.columns)
+    upper = Levels(nodes, *counted, top - 1, 0).forecast(NOTHING)
 
     def chances(rows: pa.Table) -> pa.Table:
-        found = pa.array(subtree(rows).log10_chances(root))
-        return pa.table({"gram": rows["gram"], "blocks": rows["blocks"], "log10_chance": found})
+        found = log10_chances(rows["gram"].to_numpy(), rows["count"].to_numpy(), depth, top, nodes, upper)
+        return pa.table({"gram": rows["gram"], "log10_chance": found})
 
-    known = grams.groupBy("nearest").applyInArrow(chances, "gram long, blocks array<long>, log10_chance double")
+    # The lists of blocks grow with the corpus, so they stay out of the lots.
+    known = lots.applyInArrow(chances, "gram long, log10_chance double").join(grams.select("gram", "blocks"), "gram")
     return known.select(F.explode("blocks").alias("block"), "gram", "log10_chance")
 
 

@@ -4,9 +4,12 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskledger.llm import language_model
+from riskledger.llm.context_tree import upper_sums
 from riskledger.llm.language_model import score_texts
 
 DEPTH = 3
@@ -77,7 +80,9 @@ TEXTS = ["the cat sat on the mat", "The hat is on the cat", "a mat, a hat", "th
 NEW = ["the bat sat", "zebra 日本", "", None, "mat"]
 
 
-def test_scores(spark):
+@pytest.mark.parametrize("grams_per_lot", [1 << 16, 10])
+def test_scores(spark, monkeypatch, grams_per_lot):
+    monkeypatch.setattr(language_model, "GRAMS_PER_LOT", grams_per_lot)
     rows = [(i, t, i < len(TEXTS) or None) for i, t in enumerate(TEXTS + NEW)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score boolean")
     found = {r.doc_id: r for r in score_texts(docs, F.col("score"), depth=DEPTH).collect()}
@@ -103,6 +108,20 @@ def test_word_order_counts(spark):
     assert found[20].score > found[21].score + 1
 
 
+def test_contexts_with_one_nearest_byte_are_shared_out():
+    """Lots hold whole groups of the two nearest bytes, and their sums add up to those of one lot."""
+    grams = np.unique(np.random.default_rng(0).integers(97, 103, (3000, DEPTH + 1)) @ (1 << 8 * np.arange(DEPTH + 1)))
+    counts = np.arange(len(grams)) % 5
+    whole = dict(zip(*[x.tolist() for x in upper_sums(grams, counts, DEPTH, 2)[::3]]))
+    parts: Counter = Counter()
+    second = grams >> 16 & 0xFF
+    for byte in np.unique(second):
+        mine = second == byte
+        nodes, _, _, below = upper_sums(grams[mine], counts[mine], DEPTH, 2)
+        parts.update(dict(zip(nodes.tolist(), below.tolist())))
+    assert dict(parts) == pytest.approx(whole)
+
+
 def test_without_training_and_without_rows(spark):
     docs = spark.createDataFrame([(1, "ab"), (1, "ab")], "doc_id long, text string")
     rows = score_texts(docs, F.lit(False)).collect()
