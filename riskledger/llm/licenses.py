@@ -129,7 +129,7 @@ def license_scan(text: Column, phrases: list[Template] | None = None, licenses:
     n_words; n_base, the places where a phrase stands; first_word and last_word, the smallest
     and largest of their first words, from 0, or null; base_labels of the phrases and labels of
     phrases and licences, distinct, sorted and joined by commas; score, the largest share of a
-    template's words found in place (0 without any). A licence counts from half its words on.
+    template's words found in place (0 without any). A licence counts wherever its key phrase stands.
     """
     index = LicenseIndex((PHRASES if phrases is None else phrases) + (LICENSES if licenses is None else licenses))
 
@@ -149,7 +149,6 @@ def license_scan(text: Column, phrases: list[Template] | None = None, licenses:
             begins = np.cumsum(per_text) - per_text
             for at, starts, shares in index.scan(words):
                 template = index.templates[at]
-                starts, shares = starts[shares >= 0.5], shares[shares >= 0.5]
                 owner = words.text[starts + index.key_places[at][0]]
                 np.maximum.at(score, row + owner, shares)
                 if template.is_phrase:

@@ -56,6 +56,18 @@ def test_scan(spark):
     assert docs.limit(0).select(license_scan(docs.text)).count() == 0
 
 
+def test_bare_names_are_labelled(spark):
+    wanted = {
+        "MIT License": ("mit", 2 / 5),
+        "Mozilla Public License": ("mpl-2.0", 3 / 17),
+        "CC BY-NC": ("cc-by,cc-by-nc", 1.0),
+        "the MIT": ("", 0.0),
+    }
+    docs = spark.createDataFrame([(text,) for text in wanted], "text string")
+    found = docs.select("text", license_scan(docs.text).alias("s")).select("text", "s.labels", "s.score").collect()
+    assert {r.text: (r.labels, pytest.approx(r.score)) for r in found} == wanted
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.lists(st.sampled_from("all rights reserved cc by general public license x".split()), max_size=12), max_size=6))
 def test_places_stay_within_their_text(texts):
