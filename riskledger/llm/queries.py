@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm import mixing, urls
+from riskledger.llm.language_id import identify_language, train_language_model
 from riskledger.llm.language_model import score_texts
 from riskledger.llm.licenses import license_scan
 from riskledger.llm.neighbours import nearest_neighbours
@@ -15,6 +16,7 @@ from riskledger.llm.repetition import repetition
 from riskledger.llm.simhash import duplicate_classes
 from riskledger.llm.tables import table
 from riskledger.llm.token_counts import token_counts
+from riskledger.llm.whitening import fit_whitening, whiten
 
 #: Documents with more tokens do not fit a short context.
 CONTEXT_TOKENS = 512
@@ -98,3 +100,36 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = score_texts(table(spark, folder, "documents"), ~held_out)
     return scored.withColumn("is_training", ~F.col("is_training")).withColumnRenamed("is_training", "held_out")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along each of the table's 32 main components, one row for each."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, "embedding", 32)
+    if model is None:
+        return vectors.limit(0).selectExpr(
+            "vec_id", "0 component", "0L n", "0L deviation", "0D whitened", "0D explained", "0D identity_error"
+        )
+    found = vectors.select("vec_id", whiten(F.col("embedding"), model).alias("found"))
+    each = found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(x)) for x in model.explained]) if len(model.explained) else F.lit(None).cast("array<double>")
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n_vectors).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by a model that has not seen a third of them; ``und`` without letters."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_language_model(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.coalesce("found.language", F.lit("und")).alias("lang_pred"), "found.score", "found.is_familiar"
+    )
