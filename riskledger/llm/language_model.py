@@ -13,6 +13,7 @@ held in one place.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ from riskledger.llm.words import Words, map_bytes, split_words, text_slices
 SPACE = 0x20
 BLOCK_BYTES = 16 << 20
 SLICE_BYTES = 2 << 20
+#: Texts are scored in smaller slices, as the block's chances are in memory beside them.
+SCORED_BYTES = 1 << 18
 GRAMS_PER_LOT = 1 << 16
 
 #: Grams are grouped by this many of their nearest bytes; the nodes above are few.
@@ -152,15 +155,15 @@ def score_texts(
     def score(rows: pa.Table, asked: pa.Table) -> pa.Table:
         of_words, of_grams = asked.filter(pc.field("word").is_valid()), asked.filter(pc.field("gram").is_valid())
         words, count = of_words["word"].combine_chunks().cast(pa.large_string()), of_words["count"].to_numpy()
-        known, chance = of_grams["gram"].combine_chunks(), of_grams["log10_chance"].to_numpy()
+        known, chance = pd.Index(of_grams["gram"].to_numpy()), of_grams["log10_chance"].to_numpy()
         base = np.log10((count + 1) / n_base)
         sums = []
-        for _, part in text_slices(rows["text"].combine_chunks(), SLICE_BYTES):
+        for _, part in text_slices(rows["text"].combine_chunks(), SCORED_BYTES):
             tokens = _tokens(part)
             place = pc.index_in(tokens.distinct, words).to_numpy(zero_copy_only=False)
             weights = [np.ones(len(place)), count[place] > 0, base[place]]
             grams, text = _spelled(part, depth)
-            total = np.bincount(text, chance[pc.index_in(pa.array(grams), known).to_numpy()], len(part))
+            total = np.bincount(text, chance[known.get_indexer(grams)], len(part))
             of_text = [tokens.per_text(weight[tokens.code]) for weight in weights]
             sums.append(np.stack([*of_text, np.bincount(text, minlength=len(part)), total], 1))
         n_tokens, n_known, base_score, n_bytes, total = np.concatenate(sums).T

@@ -14,15 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskledger.llm.tables import saved
+from riskledger.llm.tables import stored
 
 #: A bisection step tries this many exponents at once; four steps fix the exponent to 2^-20.
 TRIED, STEPS = 32, 4
 
 
+#: Scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
+
 def count_words(text: Column) -> Column:
-    """Runs of characters other than ASCII white space; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Runs between ASCII white space, and every single character of a script without spaces; 0 for null."""
+    word = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"
+    return F.coalesce(F.regexp_count(text, F.lit(word)), F.lit(0)).cast("long")
 
 
 def source_weights(
@@ -105,17 +110,20 @@ def mix_sources(
         place.alias("place"),
         F.pmod(place, F.lit(blocks)).cast("int").alias("block"),
     )
-    block_tokens = saved(rows.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")))
+    # One row for each source and block, or for each source: written as tables, whose size Spark
+    # knows, so that it sends them to the documents instead of shuffling those by source.
+    block_tokens = stored(rows.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "block_tokens")
     weights = source_weights(
         block_tokens.groupBy("source").agg(F.sum("tokens").alias("tokens")), max_repeats, min_entropy
     )
-    weights = saved(
+    weights = stored(
         weights.select(
             "source",
             "weight",
             F.when(F.col("tokens") > 0, F.expr("budget div tokens")).otherwise(1).cast("int").alias("passes"),
             F.when(F.col("tokens") > 0, F.col("budget") % F.col("tokens")).otherwise(0).alias("rest"),
-        )
+        ),
+        "source_weights",
     )
 
     # In the last, partial pass whole blocks come first, in the order of that pass.
@@ -140,7 +148,7 @@ def mix_sources(
         .groupBy("source")
         .agg(F.max("place").alias("last_place"))
     )
-    plan = saved(_by_source(_by_source(weights, cut), last))
+    plan = stored(_by_source(_by_source(weights, cut), last), "source_plan")
 
     extra = (order(F.col("passes")) < F.col("cut.order")) | (
         (F.col("block") == F.col("cut.block")) & (F.col("place") <= F.col("last_place"))

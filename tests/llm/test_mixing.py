@@ -46,6 +46,19 @@ def test_entropy(spark, bits):
     assert exponent == 1 or entropy(plain_weights(exponent + 1e-5)) < bits
 
 
+def test_count_words(spark):
+    texts = {"one  two\n": 2, "你好世界": 4, "Hi 世界!": 4, "สวัสดี": 6, " \t": 0, None: 0, "é-à": 1}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", count_words(F.col("text")).alias("n"))
+    assert {r.text: r.n for r in rows.collect()} == texts
+
+
+def test_documents_stay_where_they_are(spark, small_dir):
+    mixed = mix_sources(spark.read.parquet(f"{small_dir}/documents.parquet"), count_words(F.col("text")))
+    mixed.collect()
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_mix(spark):
     rows = [(f"{s}-{i}", s, "w " * 6, "odd") for s, t in TOKENS.items() for i in range(t // 6)]
     rows += [("none", "empty", None, None), ("blank", "empty", " ", ""), (None, "mid", "a b", "")]
