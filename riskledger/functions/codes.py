@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # H:M:S with one or two ASCII digits per field, hour 0-23, minute and second 0-59,
 # written so that one match both shapes and range-checks the text.
-_TIME = "^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]$"
+_TIME = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 
 def is_valid_time(c: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskledger.operators.fx import fx_factors, with_amt_twd
 from riskledger.operators.routing import clean_alert_ids, route_by_alert, route_counts
-from riskledger.schemas import ROUTES, TRANSFER_COLUMNS
+from riskledger.schemas import ROUTED_SCHEMA, ROUTES
 from riskledger.session import fresh_folder
 from riskledger.sources.sinks import read_back, write_table
 from riskledger.sources.tables import Tables
@@ -44,7 +44,7 @@ def split_by_alert(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out_dir = fresh_folder(spark, "split_by_alert")
     split_by_alert_to(t.raw_transfers(), t.alerts(), out_dir)
-    return read_back(spark, out_dir).select(*TRANSFER_COLUMNS, F.col("route").cast("string"))
+    return read_back(spark, out_dir, schema=ROUTED_SCHEMA)
 
 
 def route_summary(spark: SparkSession, folder: str) -> DataFrame:

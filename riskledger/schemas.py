@@ -31,6 +31,9 @@ TRANSFER_SCHEMA = T.StructType(
     ]
 )
 
+# What the routing jobs write: the log and the route of each row.
+ROUTED_SCHEMA = T.StructType([*TRANSFER_SCHEMA, T.StructField("route", T.StringType())])
+
 # The 28 per-account features, in output order: 27 numeric, then the one categorical.
 NUMERIC_FEATURES = [
     "txn_count",

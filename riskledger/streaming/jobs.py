@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from riskledger.operators.fx import fx_factors, with_amt_twd
 from riskledger.operators.legs import account_legs
 from riskledger.operators.routing import clean_alert_ids, route_by_alert
-from riskledger.schemas import ROUTES, TRANSFER_COLUMNS, TRANSFER_SCHEMA
+from riskledger.schemas import ROUTED_SCHEMA, ROUTES, TRANSFER_COLUMNS, TRANSFER_SCHEMA
 from riskledger.session import fresh_folder
 from riskledger.sources.tables import Tables, conform_transfers
 
@@ -193,7 +193,7 @@ def route_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = fresh_folder(spark, "route_stream")
     out_dir, chk = os.path.join(run, "out"), os.path.join(run, "checkpoint")
     route_stream_to(transfer_stream(spark, t.path("transfers")), t.alerts(), out_dir, chk)
-    return spark.read.parquet(out_dir).select(*TRANSFER_COLUMNS, F.col("route").cast("string"))
+    return spark.read.schema(ROUTED_SCHEMA).parquet(out_dir)
 
 
 def stream_route_counts(spark: SparkSession, folder: str) -> DataFrame:
