@@ -220,6 +220,13 @@ class Tables:
         """The log exactly as stored, NaN amounts included."""
         return read_transfers(self.spark, self.path("transfers"), keep_nan=True)
 
+    def recent_transfers(self) -> DataFrame:
+        """The delivery that follows the log; no row is in both."""
+        return read_transfers(self.spark, self.path("recent_transfers"))
+
+    def whole_log(self) -> DataFrame:
+        return self.transfers().unionByName(self.recent_transfers())
+
     def alerts(self) -> DataFrame:
         return read_alerts(self.spark, self.path("alerts"))
 
