@@ -20,6 +20,13 @@ def hour_of(c: Column) -> Column:
     return F.when(is_valid_time(c), F.substring_index(c, ":", 1).cast("int"))
 
 
+def second_of_day(c: Column) -> Column:
+    """Seconds since midnight of a local time text; null when the text is not a valid time."""
+    parts = F.split(c, ":")
+    hour, minute, second = (F.get(parts, F.lit(i)).cast("int") for i in range(3))
+    return F.when(is_valid_time(c), hour * 3600 + minute * 60 + second)
+
+
 def self_flag(c: Column) -> Column:
     """1.0 for 'Y', 0.0 for 'N', null for anything else (case-sensitive)."""
     return F.when(c == "Y", F.lit(1.0)).when(c == "N", F.lit(0.0))

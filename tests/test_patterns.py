@@ -1,13 +1,19 @@
 """Pattern jobs against plain loops over the rows."""
 
+import itertools
 import math
 import os
+import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from riskledger.operators.cycles import transfer_cycles
+from riskledger.operators.risk_spread import spread_risk
 from riskledger.plans import lists, patterns
 from riskledger.sources.tables import Tables
+from tests.test_list_jobs import py_clean
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
@@ -97,3 +103,135 @@ def test_behaviour_change(spark, log):
     found = {r.acct: tuple(r)[1:] for r in patterns.behaviour_change(spark, folder).collect()}
     assert set(found) == set(expected) and found
     assert all(found[acct] == pytest.approx(expected[acct]) for acct in found)
+
+
+def plain_cycles(edges: set[tuple]) -> list[tuple]:
+    """Every cycle among (sender, receiver, moment, amount), followed step by step."""
+    sent = defaultdict(list)
+    for edge in edges:
+        sent[edge[0]].append(edge)
+    found = []
+
+    def go(path: tuple) -> None:
+        for edge in sent[path[-1][1]]:
+            fits = path[-1][2] < edge[2] <= path[0][2] + 72 * 3600 and 0.8 * path[-1][3] <= edge[3] <= path[-1][3]
+            if fits and edge[1] == path[0][0]:
+                found.append((*path, edge))
+            elif fits and len(path) < 3 and edge[1] not in {e[0] for e in path}:
+                go((*path, edge))
+
+    for edge in edges:
+        go((edge,))
+    return found
+
+
+def test_transfer_cycles(spark):
+    # Made-up transfers among few accounts, one of them in nearly every transfer.
+    draw = random.Random(5)
+    rows = []
+    for _ in range(1500):
+        ends = draw.choices("abcdefghijklmnop", k=2)
+        if draw.random() < 0.5:
+            ends[draw.randrange(2)] = "hub"
+        rows.append((*ends, draw.randrange(0, 20) * 36_000, draw.choice([100.0, 90.0, 80.0, 64.0, 51.2])))
+    rows += rows[:50] + [(None, "a", 1, 1.0), ("a", None, 1, 1.0), ("a", "b", None, 1.0), ("a", "b", 1, None), ("a", "b", 1, -1.0)]
+    frame = spark.createDataFrame(rows, "sender string, receiver string, moment long, amount double")
+    found = [tuple(tuple(e)[:4] for e in r.cycle) for r in transfer_cycles(frame).collect()]
+    expected = plain_cycles({r for r in rows if None not in r and r[0] != r[1] and r[3] > 0})
+    assert {len(c) for c in found} == {2, 3, 4}
+    assert sorted(found) == sorted(expected)
+
+
+def test_money_cycles(spark, log):
+    folder, rows = log
+    edges = set()
+    for r in rows:
+        parts = (r["txn_time"] or "").split(":")
+        whole = len(parts) == 3 and all(p.isascii() and p.isdigit() and len(p) < 3 for p in parts)
+        if whole and int(parts[0]) < 24 and max(map(int, parts[1:])) < 60 and r["txn_date"] is not None and (r["amt_twd"] or 0) > 0:
+            moment = r["txn_date"] * 86_400 + int(parts[0]) * 3600 + int(parts[1]) * 60 + int(parts[2])
+            if r["from_acct"] != r["to_acct"] and r["to_acct"] is not None:
+                edges.add((r["from_acct"], r["to_acct"], moment, r["amt_twd"]))
+    expected = []
+    for cycle in plain_cycles(edges):
+        accounts = [e[0] for e in cycle] + [None] * (4 - len(cycle))
+        expected.append((*accounts, len(cycle), cycle[0][2] // 86_400, cycle[0][3], cycle[-1][3]))
+    found = [tuple(r) for r in patterns.money_cycles(spark, folder).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str) and found
+
+
+def test_risk_propagation(spark, log):
+    folder, rows = log
+    flagged = {py_clean(r.acct) for r in Tables(spark, folder).alerts().collect()} - {""}
+    links = defaultdict(list)
+    for r in rows:
+        a, b = py_clean(r["from_acct"]), py_clean(r["to_acct"])
+        if a and b and a != b:
+            links[a].append(b)
+            links[b].append(a)
+    risk = {acct: float(acct in flagged) for acct in links}
+    for _ in range(60):
+        risk = {acct: 1.0 if acct in flagged else sum(risk[o] for o in ends) / len(ends) / 2 for acct, ends in links.items()}
+    found = {r.acct: r for r in patterns.risk_propagation(spark, folder).collect()}
+    assert set(found) == set(risk)
+    for acct, r in found.items():
+        assert (r.is_flagged, r.links) == (int(acct in flagged), len(links[acct]))
+        assert r.risk == pytest.approx(risk[acct], rel=0.01)
+        assert (r.risk == 0) == (risk[acct] == 0)
+
+
+def test_risk_of_a_chain(spark):
+    # Accounts in a row, the first one flagged, and a pair apart from them.
+    links = [(f"n{i:02}", f"n{i + 1:02}") for i in range(12)] + [("x", "y"), ("x", "x")]
+    flagged = spark.createDataFrame([("n00",), ("z",)], "acct string")
+    found = {r.acct: r.risk for r in spread_risk(spark.createDataFrame(links, "a string, b string"), flagged).collect()}
+    size = 13
+    matrix, right = np.eye(size), np.zeros(size)
+    right[0] = 1
+    for i in range(1, size):
+        ends = [i - 1, i + 1] if i < size - 1 else [i - 1]
+        matrix[i, ends] -= 0.5 / len(ends)
+    exact = np.linalg.solve(matrix, right)
+    assert [found[f"n{i:02}"] for i in range(size)] == pytest.approx(exact.tolist(), rel=0.01)
+    assert (found["x"], found["y"], len(found)) == (0, 0, size + 2)
+
+
+def partner_sets(rows: list[dict]) -> dict[str, set]:
+    partners = defaultdict(set)
+    for r in rows:
+        a, b = r["from_acct"], r["to_acct"]
+        if None not in (a, b) and a != b:
+            partners[a].add(b)
+            partners[b].add(a)
+    return partners
+
+
+def test_shared_counterparties(spark, log):
+    folder, rows = log
+    large = {acct: p for acct, p in partner_sets(rows).items() if len(p) >= 5}
+    expected = {}
+    for a, b in itertools.combinations(sorted(large), 2):
+        shared = len(large[a] & large[b])
+        union = len(large[a]) + len(large[b]) - shared
+        if shared / union >= 0.5:
+            expected[a, b] = (len(large[a]), len(large[b]), shared, shared / union)
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in patterns.shared_counterparties(spark, folder).collect()}
+    assert found == expected
+
+
+def test_dense_groups(spark, log):
+    folder, rows = log
+    partners = partner_sets(rows)
+    left, level, k = {acct: set(p) for acct, p in partners.items()}, {}, 0
+    while left:
+        k = max(k, min(map(len, left.values())))
+        while weak := [acct for acct, p in left.items() if len(p) <= k]:
+            for acct in weak:
+                level[acct] = k
+                for other in left.pop(acct):
+                    if other in left:
+                        left[other].discard(acct)
+    found = {r.acct: tuple(r)[1:] for r in patterns.dense_groups(spark, folder).collect()}
+    assert found == {
+        acct: (len(partners[acct]), own, sum(other >= own for other in level.values())) for acct, own in level.items()
+    }
