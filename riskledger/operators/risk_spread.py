@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.session import checkpoint_root
+from riskledger.operators.numbering import numbered_pairs
 
 #: An account that is not flagged takes over this share of its partners' mean risk.
 PASSED_ON = 0.5
@@ -24,10 +24,9 @@ def spread_risk(links: DataFrame, flagged: DataFrame) -> DataFrame:
     Two bounds are kept for each account. Every round works both out anew from the partners' bounds, and
     they close in on the one solution from below and above.
     """
-    checkpoint_root(links.sparkSession)
     both = links.where("a != b").selectExpr("inline(array(struct(a acct, b partner), struct(b acct, a partner)))")
-    dealings = both.groupBy("acct", "partner").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    marked = flagged.select("acct", F.lit(1).alias("is_flagged"))
+    dealings, ids = numbered_pairs(both.groupBy("acct", "partner").agg(F.count(F.lit(1)).alias("n")))
+    marked = ids.join(flagged, "acct").select(F.col("number").alias("acct"), F.lit(1).alias("is_flagged"))
     accounts = dealings.groupBy("acct").agg(F.sum("n").alias("links")).join(marked, "acct", "left")
     accounts = accounts.select("acct", F.coalesce("is_flagged", F.lit(0)).alias("is_flagged"), "links").checkpoint()
     # Flagged accounts keep their risk, so nothing has to be added up for them.
@@ -47,4 +46,5 @@ def spread_risk(links: DataFrame, flagged: DataFrame) -> DataFrame:
         if is_settled and (state["n"] == 0 or state["ratio"] <= CLOSE_BOUNDS):
             break
         reached, is_settled = state["n"], is_settled or state["n"] == reached
-    return accounts.join(bounds, "acct").select("acct", "is_flagged", "links", ((F.col("low") + F.col("high")) / 2).alias("risk"))
+    found = accounts.join(bounds, "acct").withColumnRenamed("acct", "number").join(ids, "number")
+    return found.select("acct", "is_flagged", "links", ((F.col("low") + F.col("high")) / 2).alias("risk"))
