@@ -25,9 +25,7 @@ from riskledger.llm.words import Words, map_bytes, split_words, text_slices
 
 SPACE = 0x20
 BLOCK_BYTES = 16 << 20
-SLICE_BYTES = 2 << 20
-#: Texts are scored in smaller slices, as the block's chances are in memory beside them.
-SCORED_BYTES = 1 << 18
+SLICE_BYTES = 1 << 19
 GRAMS_PER_LOT = 1 << 16
 
 #: Grams are grouped by this many of their nearest bytes; the nodes above are few.
@@ -77,6 +75,39 @@ def _spelled(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[counted], text[counted]
 
 
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    """Counts of equal words or grams added up."""
+    name = parts[0].column_names[0]
+    summed = pa.concat_tables(parts).group_by(name, use_threads=False).aggregate([("count", "sum")])
+    return summed.rename_columns([name, "count"])
+
+
+def _seen(texts: pa.Array, training: np.ndarray, depth: int) -> pa.Table:
+    """Distinct words and grams of some texts, with their counts in the training texts.
+
+    Slices are added up as soon as they hold more rows than what they were added to, so that memory
+    follows the distinct grams and not the text.
+    """
+    tables: dict[str, list[pa.Table]] = {"word": [], "gram": []}
+
+    def add(kind: str, distinct: pa.Array, code: np.ndarray) -> None:
+        parts = tables[kind]
+        parts.append(pa.table({kind: distinct, "count": np.bincount(code, minlength=len(distinct))}))
+        if sum(map(len, parts[1:])) > len(parts[0]):
+            parts[:] = [_summed(parts)]
+
+    for first, part in text_slices(texts, SLICE_BYTES):
+        learned = training[first : first + len(part)]
+        tokens = _tokens(part)
+        add("word", tokens.distinct.cast(pa.string()), tokens.code[learned[tokens.text]])
+        grams, text = _spelled(part, depth)
+        coded = pa.array(grams).dictionary_encode()
+        add("gram", coded.dictionary, coded.indices.to_numpy()[learned[text]])
+    both = pa.concat_tables([_summed(parts) for parts in tables.values()], promote_options="default")
+    pa.default_memory_pool().release_unused()
+    return both
+
+
 def gram_chances(grams: DataFrame, depth: int) -> DataFrame:
     """Rows of (block, gram, log10_chance) from rows of (gram, count, blocks)."""
     top = min(depth, SHARED_BYTES)
@@ -124,24 +155,8 @@ def score_texts(
     )
 
     def seen_in(rows: pa.Table) -> pa.Table:
-        training = rows["is_training"].to_numpy()
-        tables: dict[str, list[pa.Table]] = {"word": [], "gram": []}
-        for first, part in text_slices(rows["text"].combine_chunks(), SLICE_BYTES):
-            learned = training[first : first + len(part)]
-            tokens = _tokens(part)
-            counts = np.bincount(tokens.code[learned[tokens.text]], minlength=len(tokens.distinct))
-            tables["word"].append(pa.table({"word": tokens.distinct.cast(pa.string()), "count": counts}))
-            grams, text = _spelled(part, depth)
-            coded = pa.array(grams).dictionary_encode()
-            counts = np.bincount(coded.indices.to_numpy()[learned[text]], minlength=len(coded.dictionary))
-            tables["gram"].append(pa.table({"gram": coded.dictionary, "count": counts}))
-        found = []
-        for kind, parts in tables.items():
-            summed = pa.concat_tables(parts).group_by(kind, use_threads=False).aggregate([("count", "sum")])
-            found.append(summed.rename_columns({"count_sum": "count"}))
-        both = pa.concat_tables(found, promote_options="default")
-        block = pa.repeat(rows["block"][0], len(both))
-        return pa.table([block, both["word"], both["gram"], both["count"]], ["block", "word", "gram", "count"])
+        both = _seen(rows["text"].combine_chunks(), rows["is_training"].to_numpy(), depth)
+        return both.add_column(0, "block", pa.repeat(rows["block"][0], len(both)))
 
     in_blocks = rows.groupBy("block").applyInArrow(seen_in, "block long, word string, gram long, count long")
     seen = in_blocks.groupBy("word", "gram").agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks"))
@@ -158,7 +173,7 @@ def score_texts(
         known, chance = pd.Index(of_grams["gram"].to_numpy()), of_grams["log10_chance"].to_numpy()
         base = np.log10((count + 1) / n_base)
         sums = []
-        for _, part in text_slices(rows["text"].combine_chunks(), SCORED_BYTES):
+        for _, part in text_slices(rows["text"].combine_chunks(), SLICE_BYTES):
             tokens = _tokens(part)
             place = pc.index_in(tokens.distinct, words).to_numpy(zero_copy_only=False)
             weights = [np.ones(len(place)), count[place] > 0, base[place]]
@@ -167,6 +182,7 @@ def score_texts(
             of_text = [tokens.per_text(weight[tokens.code]) for weight in weights]
             sums.append(np.stack([*of_text, np.bincount(text, minlength=len(part)), total], 1))
         n_tokens, n_known, base_score, n_bytes, total = np.concatenate(sums).T
+        pa.default_memory_pool().release_unused()
         whole = [pa.array(x.astype(np.int64)) for x in (n_tokens, n_known, n_bytes)]
         return pa.table(
             [rows["key"], rows["is_training"], *whole, pa.array(base_score), pa.array(total)],

@@ -20,14 +20,16 @@ from riskledger.llm.tables import stored
 TRIED, STEPS = 32, 4
 
 
-#: Scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
-UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: A token of a usual vocabulary holds about so many bytes of text, with or without spaces between words.
+BYTES_PER_TOKEN = 4
 
 
-def count_words(text: Column) -> Column:
-    """Runs between ASCII white space, and every single character of a script without spaces; 0 for null."""
-    word = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"
-    return F.coalesce(F.regexp_count(text, F.lit(word)), F.lit(0)).cast("long")
+def estimate_tokens(text: Column) -> Column:
+    """About how many tokens a text has, by its UTF-8 bytes; 0 for null.
+
+    Bytes are fair to scripts without spaces, where counting words would make a page a few tokens.
+    """
+    return F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(0)).cast("long")
 
 
 def source_weights(

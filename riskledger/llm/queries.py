@@ -50,7 +50,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents to train on, with repeats, so that small sources gain weight."""
     docs = table(spark, folder, "documents")
-    mixed = mixing.mix_sources(docs, mixing.count_words(F.col("text")))
+    mixed = mixing.mix_sources(docs, mixing.estimate_tokens(F.col("text")))
     return mixed.select("doc_id", "source", "mix.*")
 
 

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from riskledger.llm.mixing import count_words, mix_sources, source_weights
+from riskledger.llm.mixing import estimate_tokens, mix_sources, source_weights
 
 TOKENS = {"big": 9000, "mid": 1200, "small": 300, None: 60, "empty": 0}
 
@@ -46,24 +46,24 @@ def test_entropy(spark, bits):
     assert exponent == 1 or entropy(plain_weights(exponent + 1e-5)) < bits
 
 
-def test_count_words(spark):
-    texts = {"one  two\n": 2, "你好世界": 4, "Hi 世界!": 4, "สวัสดี": 6, " \t": 0, None: 0, "é-à": 1}
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", count_words(F.col("text")).alias("n"))
+def test_estimate_tokens(spark):
+    texts = {"one  two\n": 3, "你好世界": 3, "สวัสดี": 5, "a": 1, "": 0, None: 0}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", estimate_tokens(F.col("text")).alias("n"))
     assert {r.text: r.n for r in rows.collect()} == texts
 
 
 def test_documents_stay_where_they_are(spark, small_dir):
-    mixed = mix_sources(spark.read.parquet(f"{small_dir}/documents.parquet"), count_words(F.col("text")))
+    mixed = mix_sources(spark.read.parquet(f"{small_dir}/documents.parquet"), estimate_tokens(F.col("text")))
     mixed.collect()
     plan = mixed._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_mix(spark):
-    rows = [(f"{s}-{i}", s, "w " * 6, "odd") for s, t in TOKENS.items() for i in range(t // 6)]
-    rows += [("none", "empty", None, None), ("blank", "empty", " ", ""), (None, "mid", "a b", "")]
+    rows = [(f"{s}-{i}", s, "w" * 24, "odd") for s, t in TOKENS.items() for i in range(t // 6)]
+    rows += [("none", "empty", None, None), ("blank", "empty", "", ""), (None, "mid", "a b c d", "")]
     docs = spark.createDataFrame(rows, "doc_id string, source string, text string, mix string")
-    mixed = mix_sources(docs, count_words(F.col("text")), max_repeats=3.0, blocks=16)
+    mixed = mix_sources(docs, estimate_tokens(F.col("text")), max_repeats=3.0, blocks=16)
     assert mixed.columns == ["doc_id", "source", "text", "mix"]
     found = mixed.select("doc_id", "source", "mix.*").collect()
     copies = {}
@@ -76,4 +76,4 @@ def test_mix(spark):
     for source, weight in weights.items():
         tokens = sum(r.tokens for r in found if r.source == source)
         assert tokens <= weight * budget + 3 and tokens > weight * budget - 12
-    assert mix_sources(docs.limit(0), count_words(F.col("text"))).count() == 0
+    assert mix_sources(docs.limit(0), estimate_tokens(F.col("text"))).count() == 0
