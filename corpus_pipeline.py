@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm.mixing import count_words, mix_sources
+from riskledger.llm.mixing import estimate_tokens, mix_sources
 from riskledger.llm.packing import document_pieces, pack_pieces
 from riskledger.llm.quality import quality_score, train_quality_model
 from riskledger.llm.queries import GOOD_SCORE
@@ -36,7 +36,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, so that large ones weigh less; none is dropped."""
-    return mix_sources(docs, count_words(F.col("text"))).select(*docs.columns)
+    return mix_sources(docs, estimate_tokens(F.col("text"))).select(*docs.columns)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
