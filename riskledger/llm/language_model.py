@@ -26,6 +26,7 @@ from riskledger.llm.words import Words, map_bytes, split_words, text_slices
 SPACE = 0x20
 BLOCK_BYTES = 16 << 20
 SLICE_BYTES = 1 << 19
+WORD_SLICE_BYTES = 4 << 20
 GRAMS_PER_LOT = 1 << 16
 
 #: Grams are grouped by this many of their nearest bytes; the nodes above are few.
@@ -172,16 +173,18 @@ def score_texts(
         words, count = of_words["word"].combine_chunks().cast(pa.large_string()), of_words["count"].to_numpy()
         known, chance = pd.Index(of_grams["gram"].to_numpy()), of_grams["log10_chance"].to_numpy()
         base = np.log10((count + 1) / n_base)
-        sums = []
-        for _, part in text_slices(rows["text"].combine_chunks(), SLICE_BYTES):
+        texts, of_texts, sums = rows["text"].combine_chunks(), [], []
+        # Each look at the words goes through the block's whole vocabulary, so there are few.
+        for _, part in text_slices(texts, WORD_SLICE_BYTES):
             tokens = _tokens(part)
             place = pc.index_in(tokens.distinct, words).to_numpy(zero_copy_only=False)
             weights = [np.ones(len(place)), count[place] > 0, base[place]]
+            of_texts.append(np.stack([tokens.per_text(weight[tokens.code]) for weight in weights], 1))
+        for _, part in text_slices(texts, SLICE_BYTES):
             grams, text = _spelled(part, depth)
             total = np.bincount(text, chance[known.get_indexer(grams)], len(part))
-            of_text = [tokens.per_text(weight[tokens.code]) for weight in weights]
-            sums.append(np.stack([*of_text, np.bincount(text, minlength=len(part)), total], 1))
-        n_tokens, n_known, base_score, n_bytes, total = np.concatenate(sums).T
+            sums.append(np.stack([np.bincount(text, minlength=len(part)), total], 1))
+        (n_tokens, n_known, base_score), (n_bytes, total) = np.concatenate(of_texts).T, np.concatenate(sums).T
         pa.default_memory_pool().release_unused()
         whole = [pa.array(x.astype(np.int64)) for x in (n_tokens, n_known, n_bytes)]
         return pa.table(
