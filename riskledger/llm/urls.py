@@ -43,10 +43,23 @@ def word_rule(verdict: str, word: str) -> UrlRule:
     return UrlRule(word, verdict, rf"(?i)(?:^|[^a-z0-9]){word}(?:[^a-z0-9]|$)", (word,))
 
 
-#: Pages that carry no prose worth training on.
+def pattern_rule(verdict: str, name: str, pattern: str, *words: str) -> UrlRule:
+    """A rule for URLs that match a regular expression anywhere, in any case; matches hold all ``words``."""
+    return UrlRule(name, verdict, f"(?i){pattern}", words)
+
+
+#: Pages that carry no prose worth training on: forms, shops, adult and pirated content, and lists of links.
 PAGE_KIND_RULES = [
-    word_rule("block", word)
-    for word in ("login", "signup", "cart", "checkout", "casino", "porn", "xxx", "torrent", "tracker")
+    *[
+        word_rule("block", word)
+        for word in ("login", "signup", "cart", "checkout", "casino", "porn", "xxx", "torrent", "tracker", "pills", "viagra", "bets", "betting")
+    ],
+    pattern_rule("block", "tag listing", r"/tag/[^/]+/page/[0-9]+(?:/|$)", "tag", "page"),
+    pattern_rule("block", "archive listing", r"/archive/[0-9]{4}/page/[0-9]+(?:/|$)", "archive", "page"),
+    pattern_rule("block", "calendar day", r"/calendar/[0-9]{4}[-/][0-9]{1,2}(?:[-/]|$)", "calendar"),
+    pattern_rule("block", "site administration", r"/wp[-_]admin(?:/|$)", "wp", "admin"),
+    pattern_rule("block", "password reset", r"/(?:reset|forgot)[-_]password(?:/|$)", "password"),
+    pattern_rule("block", "search results", r"/search/(?:results|page)/", "search"),
 ]
 
 
