@@ -86,7 +86,7 @@ def _summed(parts: list[pa.Table]) -> pa.Table:
 def _seen(texts: pa.Array, training: np.ndarray, depth: int) -> pa.Table:
     """Distinct words and grams of some texts, with their counts in the training texts.
 
-    Slices are added up as soon as they hold more rows than what they were added to, so that memory
+    Slices are added up once they hold twice as many rows as what they are added to, so that memory
     follows the distinct grams and not the text.
     """
     tables: dict[str, list[pa.Table]] = {"word": [], "gram": []}
@@ -94,16 +94,16 @@ def _seen(texts: pa.Array, training: np.ndarray, depth: int) -> pa.Table:
     def add(kind: str, distinct: pa.Array, code: np.ndarray) -> None:
         parts = tables[kind]
         parts.append(pa.table({kind: distinct, "count": np.bincount(code, minlength=len(distinct))}))
-        if sum(map(len, parts[1:])) > len(parts[0]):
+        if sum(map(len, parts[1:])) > 2 * len(parts[0]):
             parts[:] = [_summed(parts)]
 
-    for first, part in text_slices(texts, SLICE_BYTES):
-        learned = training[first : first + len(part)]
+    for first, part in text_slices(texts, WORD_SLICE_BYTES):
         tokens = _tokens(part)
-        add("word", tokens.distinct.cast(pa.string()), tokens.code[learned[tokens.text]])
+        add("word", tokens.distinct.cast(pa.string()), tokens.code[training[first:][tokens.text]])
+    for first, part in text_slices(texts, SLICE_BYTES):
         grams, text = _spelled(part, depth)
         coded = pa.array(grams).dictionary_encode()
-        add("gram", coded.dictionary, coded.indices.to_numpy()[learned[text]])
+        add("gram", coded.dictionary, coded.indices.to_numpy()[training[first:][text]])
     both = pa.concat_tables([_summed(parts) for parts in tables.values()], promote_options="default")
     pa.default_memory_pool().release_unused()
     return both
