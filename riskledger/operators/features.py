@@ -166,7 +166,14 @@ def channel_usage(legs: DataFrame) -> DataFrame:
     Channels compare as exact text and nulls are skipped. Ties for the mode go to the
     lowest value in binary order; an account with no channel gets 'UNK' and 0.
     """
-    per_channel = legs.groupBy("acct", "channel_type").agg(F.count(F.lit(1)).alias("_legs"))
+    return usage_of_channels(channel_counts(legs))
+
+
+def channel_counts(legs: DataFrame) -> DataFrame:
+    return legs.groupBy("acct", "channel_type").agg(F.count(F.lit(1)).alias("_legs"))
+
+
+def usage_of_channels(per_channel: DataFrame) -> DataFrame:
     known = F.col("channel_type").isNotNull()
     rank = F.when(known, F.struct((-F.col("_legs")).alias("k"), F.col("channel_type").alias("c")))
     return per_channel.groupBy("acct").agg(
@@ -281,18 +288,22 @@ def exact_medians(per_amount: DataFrame) -> DataFrame:
     return picked.select("acct", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.lit(0.5)).alias("_median"))
 
 
-def with_big_amounts(legs: DataFrame, accounts: DataFrame, semantics: str = BULK) -> DataFrame:
+def amount_counts(legs: DataFrame) -> DataFrame:
+    """Legs per account and known amount."""
+    known = legs.where(F.col("amt_twd").isNotNull())
+    return known.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def with_big_amounts(per_amount: DataFrame, accounts: DataFrame, semantics: str = BULK) -> DataFrame:
     """Add ``big_amt_count_twd`` to one row per account that carries ``amt_twd_std``.
 
     Counts the legs with amt_twd >= median + 3 x deviation. Bulk takes an undefined
     deviation as 0, so a one-amount account scores 1; on demand the count is 0 then. Null
-    amounts never count.
+    amounts never count. An amount may have several rows in ``per_amount``.
     """
-    known = legs.where(F.col("amt_twd").isNotNull())
-    per_amount = known.groupBy("acct", "amt_twd").agg(F.count(F.lit(1)).alias("_n"))
     # Both grains are needed more than once; they are written once, side by side, so that the
     # log is read once for each.
-    checkpoint_root(legs.sparkSession)
+    checkpoint_root(accounts.sparkSession)
     with ThreadPoolExecutor(2) as pool:
         accounts, per_amount = pool.map(lambda grain: grain.checkpoint(), (accounts, per_amount))
     spread = F.coalesce("amt_twd_std", F.lit(0.0)) if semantics == BULK else F.col("amt_twd_std")
@@ -312,7 +323,7 @@ def big_amount_count(legs: DataFrame, semantics: str = BULK) -> DataFrame:
     """Legs with amt_twd >= median + 3 x sample deviation, per account with a leg."""
     _check(semantics)
     deviations = legs.groupBy("acct").agg(deviation(F.col("amt_twd")).alias("amt_twd_std"))
-    return with_big_amounts(legs, deviations, semantics).select("acct", "big_amt_count_twd")
+    return with_big_amounts(amount_counts(legs), deviations, semantics).select("acct", "big_amt_count_twd")
 
 
 # ---------------------------------------------------------------- assembly
@@ -428,11 +439,25 @@ def account_features(legs: DataFrame, semantics: str = BULK) -> DataFrame:
     (account, amount) for the median. Each reads only the log columns it needs, and
     their results, one row per account each, are joined on ``acct``.
     """
+    return features_of_grains(feature_grains(legs), semantics)
+
+
+def feature_grains(legs: DataFrame) -> dict[str, DataFrame]:
+    """What the features are computed from. Grains of separate logs can be put together by union."""
+    return {
+        "days": _day_grain(legs),
+        "partners": legs.select("acct", "partner"),
+        "channels": channel_counts(legs),
+        "amounts": amount_counts(legs),
+    }
+
+
+def features_of_grains(grains: dict[str, DataFrame], semantics: str = BULK) -> DataFrame:
+    """The 28 features per account. Only ``channels`` must have one row per account and channel."""
     _check(semantics)
-    core = _from_day_grain(_day_grain(legs), semantics)
-    partners = unique_counterparties(legs)
-    channels = channel_usage(legs)
-    core = with_big_amounts(legs, core, semantics)
+    core = with_big_amounts(grains["amounts"], _from_day_grain(grains["days"], semantics), semantics)
+    partners = unique_counterparties(grains["partners"])
+    channels = usage_of_channels(grains["channels"])
     joined = core.join(partners, "acct", "left").join(channels, "acct", "left")
     fills = {
         "unique_counterparty": F.lit(0).cast("long"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.codes import hour_of
 from riskledger.operators import features as feats
+from riskledger.operators.feature_store import add_delivery, stored_features
 from riskledger.operators.fx import fx_factors, with_amt_twd
 from riskledger.operators.legs import account_legs as make_legs
 from riskledger.operators.lists import (
@@ -17,6 +18,7 @@ from riskledger.operators.lists import (
     label_accounts,
     restrict_accounts,
 )
+from riskledger.session import fresh_folder
 from riskledger.sources.tables import Tables
 
 
@@ -134,6 +136,16 @@ def account_features(spark: SparkSession, folder: str) -> DataFrame:
     return build_account_features(t.transfers(), t.fx_rates(), alerts=t.alerts())
 
 
+def incremental_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 28 features of every account, stored for the log and then brought up to date with its next delivery."""
+    t = Tables(spark, folder)
+    store, factors = fresh_folder(spark, "feature_store"), fx_factors(t.fx_rates())
+    deliveries = [t.transfers(), t.recent_transfers()]
+    for number, txns in enumerate(deliveries):
+        add_delivery(make_legs(with_amt_twd(txns, factors)), store, number)
+    return stored_features(spark, store, len(deliveries) - 1)
+
+
 def account_features_on_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The 28 on-demand features for every row of the predict list."""
     t = Tables(spark, folder)
@@ -146,7 +158,7 @@ def on_demand_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
     requested = t.predict_accounts().where(F.col("acct").isNotNull())
     legs = on_demand_legs(t.transfers(), t.fx_rates(), requested)
     stats = feats.amount_stats(legs, semantics=feats.ON_DEMAND)
-    return complete_accounts(requested, feats.with_big_amounts(legs, stats, feats.ON_DEMAND))
+    return complete_accounts(requested, feats.with_big_amounts(feats.amount_counts(legs), stats, feats.ON_DEMAND))
 
 
 def on_demand_flows(spark: SparkSession, folder: str) -> DataFrame:

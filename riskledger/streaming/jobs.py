@@ -21,6 +21,7 @@ from riskledger.operators.routing import clean_alert_ids, route_by_alert
 from riskledger.schemas import ROUTED_SCHEMA, ROUTES, TRANSFER_COLUMNS, TRANSFER_SCHEMA
 from riskledger.session import fresh_folder
 from riskledger.sources.tables import Tables, conform_transfers
+from riskledger.streaming.velocity import DAY, current_velocity_alerts, velocity_alerts_to
 
 log = logging.getLogger(__name__)
 
@@ -212,3 +213,18 @@ def stream_account_flows(spark: SparkSession, folder: str) -> DataFrame:
     out_dir, chk = os.path.join(run, "out"), os.path.join(run, "checkpoint")
     account_flow_updates_to(transfer_stream(spark, t.path("transfers")), t.fx_rates(), out_dir, chk)
     return current_account_flows(spark, out_dir)
+
+
+def velocity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for accounts that sent at least five transfers within an hour, at most one in 24 hours for each."""
+    t = Tables(spark, folder)
+    run = fresh_folder(spark, "velocity_alerts")
+    out_dir, chk = os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    log_stream, recent = (transfer_stream(spark, t.path(name)) for name in ("transfers", "recent_transfers"))
+    velocity_alerts_to(log_stream.unionByName(recent), out_dir, chk)
+    return current_velocity_alerts(spark, out_dir).select(
+        "acct",
+        F.floor(F.col("moment") / DAY).cast("int").alias("alert_day"),
+        F.pmod("moment", F.lit(DAY)).cast("int").alias("alert_second"),
+        "hour_count",
+    )
