@@ -63,6 +63,13 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def is_file(spark: SparkSession, name: str) -> bool:
+    """Whether a path names a single file and not a folder, on whatever store it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(path) and system.getFileStatus(path).isFile()
+
+
 def files_version(spark: SparkSession, files: list[str]) -> str:
     """Names, sizes and times of files, which change when their contents are written anew."""
     parts = []

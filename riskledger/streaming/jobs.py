@@ -19,7 +19,7 @@ from riskledger.operators.fx import fx_factors, with_amt_twd
 from riskledger.operators.legs import account_legs
 from riskledger.operators.routing import clean_alert_ids, route_by_alert
 from riskledger.schemas import ROUTED_SCHEMA, ROUTES, TRANSFER_COLUMNS, TRANSFER_SCHEMA
-from riskledger.session import fresh_folder
+from riskledger.session import fresh_folder, is_file
 from riskledger.sources.tables import Tables, conform_transfers
 from riskledger.streaming.velocity import DAY, current_velocity_alerts, velocity_alerts_to
 
@@ -52,7 +52,7 @@ def transfer_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return conform_transfers(reader.format(fmt).load(path), keep_nan=True)

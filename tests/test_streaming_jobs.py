@@ -66,6 +66,14 @@ def test_stream_route_counts_equal_batch(spark, odd_dir):
     assert got == want
 
 
+def test_single_file_in_a_store_that_only_spark_reads(spark, odd_dir):
+    # A URI stands for such a store: the operating system knows no file of that name.
+    got = jobs.transfer_stream(spark, f"file://{odd_dir}/transfers.parquet")
+    run = tempfile.mkdtemp(prefix="uri-")
+    got.writeStream.option("checkpointLocation", f"{run}/chk").trigger(availableNow=True).start(f"{run}/out").awaitTermination()
+    assert spark.read.parquet(f"{run}/out").count() == Tables(spark, odd_dir).transfers().count()
+
+
 def test_stream_account_flows_equal_batch_after_restart(spark, odd_dir):
     src, files = _split_log(spark, odd_dir, 3)
     live = os.path.join(src, "live")
