@@ -7,7 +7,7 @@ from riskledger.functions.ids import packed_id, unpacked_id
 from riskledger.operators import features as feats
 from tests.compare import close
 
-JOBS = [feats.account_features]
+JOBS = [feats.account_features, feats.big_amount_count]
 
 
 def made_up_legs(spark):
