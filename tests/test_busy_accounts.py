@@ -7,7 +7,13 @@ from riskledger.functions.ids import packed_id, unpacked_id
 from riskledger.operators import features as feats
 from tests.compare import close
 
-JOBS = [feats.account_features, feats.big_amount_count]
+
+
+def partners(legs, semantics=feats.BULK):
+    return feats.unique_counterparties(legs)
+
+
+JOBS = [feats.account_features, feats.big_amount_count, partners]
 
 
 def made_up_legs(spark):
