@@ -1,6 +1,6 @@
 """Alerts for accounts that send unusually many transfers within an hour, kept right as transfers stream in.
 
-The state lies in tables below one folder, each with a part for every batch (``batch=<id>``):
+The state lies in tables below one folder, each with packed ids and a part for every batch (``batch=<id>``):
 
 * ``sent``: transfers per account and second, as counted in that batch;
 * ``busy``: moments at which an account had sent at least five transfers within an hour;
@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions.codes import second_of_day
+from riskledger.functions.ids import packed_id, unpacked_id
 
 HOUR, DAY = 3_600, 86_400
 #: Transfers within an hour that make an account's moment busy.
 BUSY_COUNT = 5
 
-_SENT = "acct string, moment long, sent long, batch long"
-_BUSY = "acct string, moment long, hour_count long, batch long"
+_SENT = "acct binary, moment long, sent long, batch long"
+_BUSY = "acct binary, moment long, hour_count long, batch long"
 _ALERTS = _BUSY
 
 
@@ -36,7 +37,7 @@ def velocity_alerts_to(txn_stream: DataFrame, out_dir: str, checkpoint_dir: str)
     Transfers without an account, a day or a valid time are left out.
     """
     moment = F.col("txn_date").cast("long") * DAY + second_of_day(F.col("txn_time"))
-    sent = txn_stream.select(F.col("from_acct").alias("acct"), moment.alias("moment")).dropna()
+    sent = txn_stream.select(packed_id(F.col("from_acct")).alias("acct"), moment.alias("moment")).dropna()
     batches: list[int] = []
 
     def update(rows: DataFrame, batch_id: int) -> None:
@@ -54,7 +55,7 @@ def current_velocity_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The alerts that hold after all batches so far: acct, moment (in seconds since day 0) and hour_count."""
     alerts = spark.read.schema(_ALERTS).parquet(f"{out_dir}/alerts")
     newest = alerts.groupBy("acct").agg(F.max("batch").alias("batch"))
-    return alerts.join(newest, ["acct", "batch"]).select("acct", "moment", "hour_count")
+    return alerts.join(newest, ["acct", "batch"]).select(unpacked_id(F.col("acct")).alias("acct"), "moment", "hour_count")
 
 
 def _update(rows: DataFrame, out_dir: str, batch_id: int) -> None:
@@ -73,7 +74,7 @@ def _update(rows: DataFrame, out_dir: str, batch_id: int) -> None:
     new = sent.where(F.col("batch") == batch_id)
     first, last = new.agg(F.min("moment"), F.max("moment")).first()
     near = sent.where(F.col("moment").between(first - 2 * HOUR, last + 2 * HOUR)) if first is not None else new
-    store("busy", busy_moments(near, new))
+    store("busy", busy_moments(near, batch_id))
 
     busy = stored("busy", _BUSY)
     accounts = busy.where(F.col("batch") == batch_id).select("acct").distinct()
@@ -81,19 +82,19 @@ def _update(rows: DataFrame, out_dir: str, batch_id: int) -> None:
     store("alerts", spaced_alerts(known))
 
 
-def busy_moments(sent: DataFrame, new: DataFrame) -> DataFrame:
-    """Busy moments in the clock hours that ``new`` rows can change, with the transfers of the hour up to each.
+def busy_moments(sent: DataFrame, batch_id: int) -> DataFrame:
+    """Busy moments in the clock hours that a batch's rows can change, with the transfers of the hour up to each.
 
     Every row counts in its own clock hour and the next, so that an account's hours are separate groups.
     """
     hour = F.floor(F.col("moment") / HOUR)
-    hours = F.explode(F.array(hour, hour + 1)).alias("hour")
-    changed = new.select("acct", hours).distinct()
-    per_moment = sent.groupBy("acct", "moment").agg(F.sum("sent").alias("sent"))
-    spread = per_moment.select("*", hours).join(changed, ["acct", "hour"], "left_semi")
-    past_hour = Window.partitionBy("acct", "hour").orderBy("moment").rangeBetween(1 - HOUR, 0)
-    counted = spread.withColumn("hour_count", F.sum("sent").over(past_hour))
-    return counted.where((F.col("hour") == hour) & (F.col("hour_count") >= BUSY_COUNT)).select("acct", "moment", "hour_count")
+    spread = sent.select("acct", "moment", "sent", (F.col("batch") == batch_id).alias("is_new"), F.explode(F.array(hour, hour + 1)).alias("hour"))
+    in_hour = Window.partitionBy("acct", "hour")
+    # Rows of one moment from several batches are in each other's range, so they have the same count.
+    past_hour = in_hour.orderBy("moment").rangeBetween(1 - HOUR, 0)
+    counted = spread.withColumn("hour_count", F.sum("sent").over(past_hour)).withColumn("is_changed", F.max("is_new").over(in_hour))
+    busy = counted.where((F.col("hour") == hour) & F.col("is_changed") & (F.col("hour_count") >= BUSY_COUNT))
+    return busy.select("acct", "moment", "hour_count").distinct()
 
 
 def spaced_alerts(busy: DataFrame) -> DataFrame:
@@ -114,4 +115,4 @@ def spaced_alerts(busy: DataFrame) -> DataFrame:
             yield rows.iloc[chosen]
 
     in_order = busy.select("acct", "moment", "hour_count").repartition("acct").sortWithinPartitions("acct", "moment")
-    return in_order.mapInPandas(choose, "acct string, moment long, hour_count long")
+    return in_order.mapInPandas(choose, "acct binary, moment long, hour_count long")

@@ -10,7 +10,7 @@ import pytest
 from riskledger.schemas import TRANSFER_SCHEMA
 from riskledger.sources.tables import Tables
 from riskledger.streaming.jobs import transfer_stream, velocity_alerts
-from riskledger.streaming.velocity import current_velocity_alerts, velocity_alerts_to
+from riskledger.streaming.velocity import busy_moments, current_velocity_alerts, velocity_alerts_to
 
 
 def plain_alerts(moments):
@@ -74,3 +74,11 @@ def test_empty_log(spark):
     for name in ("transfers", "recent_transfers"):
         spark.createDataFrame([], TRANSFER_SCHEMA).write.parquet(f"{run}/{name}.parquet")
     assert velocity_alerts(spark, run).collect() == []
+
+
+def test_transfers_are_dealt_once_to_find_busy_moments(spark):
+    sent = spark.createDataFrame([(b"A", 3600 + s, 1, s % 2) for s in range(6)], "acct binary, moment long, sent long, batch long")
+    busy = busy_moments(sent, 1)
+    assert sorted(r["hour_count"] for r in busy.collect()) == [5, 6]
+    plan = busy._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan, plan
