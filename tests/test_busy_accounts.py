@@ -1,10 +1,13 @@
 """Features are the same whether an account's legs lie in one task or are dealt anyhow, and legs move once."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskledger.functions.ids import packed_id, unpacked_id
 from riskledger.operators import features as feats
+from riskledger.plans.features import predict_list_coverage
 from tests.compare import close
 
 
@@ -60,3 +63,11 @@ def test_packed_ids_stay_exact(spark):
     assert [r["back"] for r in rows] == [r["id"] for r in rows] == ids
     assert len({r["p"] for r in rows}) == len(ids)
     assert len(rows[8]["p"]) == 33
+
+
+def test_list_coverage_counts_before_it_joins(spark):
+    """A busy account must meet the list as one row, not with all its transfers."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = predict_list_coverage(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join" in line)
+    assert plan.count("Join ") - plan.count("Join LeftSemi") == 1 and "LeftSemi" not in plan, join
