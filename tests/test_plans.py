@@ -29,8 +29,7 @@ def _log_scans(df) -> list[str]:
 def test_log_scans_are_pruned(spark, small_dir):
     scans = _log_scans(features.account_features(spark, small_dir))
     widths = sorted(len(re.search(r"FileScan parquet \[([^\]]*)\]", s).group(1).split(",")) for s in scans)
-    assert widths[0] == 2
-    assert max(widths) < 10
+    assert widths == [8]
 
 
 @pytest.mark.parametrize(
@@ -38,8 +37,8 @@ def test_log_scans_are_pruned(spark, small_dir):
     [
         (features.account_interarrival, 1),
         (features.account_recent_activity, 1),
-        (features.account_big_amounts, 0),  # two for grains that are stored before
-        (features.account_features, 2),  # after the same two
+        (features.account_big_amounts, 1),  # after one that counts the legs
+        (features.account_features, 1),  # after the same one
     ],
 )
 def test_number_of_log_scans(spark, small_dir, job, scans):
