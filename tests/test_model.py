@@ -15,9 +15,12 @@ from riskledger.operators.model import (
     early_stop,
     early_stopping_point,
     fit_classifier,
+    fit_sample,
+    hash_counts,
     load_fitted,
     predict_proba,
     save_fitted,
+    smallest_hashes,
 )
 from riskledger.operators.spec import resolve_specs
 
@@ -102,3 +105,17 @@ def test_resolve_specs_order_and_failure(spark):
     assert got == [(1, "acct", "id"), (2, "b", "numeric"), (3, "a", "numeric"), (4, "c", "categorical"), (5, "label", "label")]
     with pytest.raises(Exception):
         resolve_specs(specs, ["acct", "a", "label"]).collect()
+
+
+def test_fit_sample_sorts_few_rows(spark):
+    rows = spark.range(20_000).selectExpr("array(double(id), rand(1)) row", "double(id % 10 = 0) label", "1D weight").checkpoint()
+    counts = hash_counts(rows)
+    for label in (0.0, 1.0):
+        own = rows.where(F.col("label") == label)
+        near = smallest_hashes(own, counts[label], 500).collect()
+        assert 500 <= len(near) < 550
+        first = own.orderBy(F.xxhash64("row"), "row").limit(500).collect()
+        assert {r.row[0] for r in first} <= {r.row[0] for r in near}
+    sample = fit_sample(rows, 1000)
+    assert sample["label"].value_counts().to_dict() == {0.0: 500, 1.0: 500}
+    assert sample["weight"].sum() == pytest.approx(20_000)
