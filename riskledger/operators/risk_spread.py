@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.operators.numbering import numbered_pairs
+from riskledger.operators.numbering import kept_by_partner, numbered_pairs
 
 #: An account that is not flagged takes over this share of its partners' mean risk.
 PASSED_ON = 0.5
@@ -25,14 +25,15 @@ def spread_risk(links: DataFrame, flagged: DataFrame) -> DataFrame:
     they close in on the one solution from below and above.
     """
     both = links.where("a != b").selectExpr("inline(array(struct(a acct, b partner), struct(b acct, a partner)))")
-    dealings, ids = numbered_pairs(both.groupBy("acct", "partner").agg(F.count(F.lit(1)).alias("n")))
+    ends, ids = numbered_pairs(both)
+    dealings = ends.groupBy("acct", "partner").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     marked = ids.join(flagged, "acct").select(F.col("number").alias("acct"), F.lit(1).alias("is_flagged"))
     accounts = dealings.groupBy("acct").agg(F.sum("n").alias("links")).join(marked, "acct", "left")
     accounts = accounts.select("acct", F.coalesce("is_flagged", F.lit(0)).alias("is_flagged"), "links").checkpoint()
     # Flagged accounts keep their risk, so nothing has to be added up for them.
-    open_dealings = dealings.join(accounts.where("is_flagged = 0").select("acct", "links"), "acct").select(
+    open_dealings = kept_by_partner(dealings.join(accounts.where("is_flagged = 0").select("acct", "links"), "acct").select(
         "acct", F.col("partner"), (F.col("n") / F.col("links") * PASSED_ON).alias("weight")
-    ).checkpoint()
+    ))
     fixed = accounts.where("is_flagged = 1").selectExpr("acct", "1D low", "1D high")
     bounds = fixed.union(accounts.where("is_flagged = 0").selectExpr("acct", "0D", f"double({PASSED_ON})"))
     reached, is_settled = -1, False
@@ -46,5 +47,6 @@ def spread_risk(links: DataFrame, flagged: DataFrame) -> DataFrame:
         if is_settled and (state["n"] == 0 or state["ratio"] <= CLOSE_BOUNDS):
             break
         reached, is_settled = state["n"], is_settled or state["n"] == reached
+    open_dealings.unpersist()
     found = accounts.join(bounds, "acct").withColumnRenamed("acct", "number").join(ids, "number")
     return found.select("acct", "is_flagged", "links", ((F.col("low") + F.col("high")) / 2).alias("risk"))
