@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from riskledger.operators.cycles import transfer_cycles
+from riskledger.operators.partner_sets import possible_pairs, similar_sets
 from riskledger.operators.risk_spread import spread_risk
 from riskledger.plans import lists, patterns
 from riskledger.sources.tables import Tables
@@ -219,6 +220,28 @@ def test_shared_counterparties(spark, log):
     assert found == expected
 
 
+def test_similar_sets(spark):
+    draw = random.Random(3)
+    sets = {owner: set(draw.sample(range(14), draw.randrange(3, 12))) for owner in range(60)}
+    frame = spark.createDataFrame([(owner, m) for owner, members in sets.items() for m in members], "owner long, member long")
+    for least in (0.5, 0.6, 0.8):
+        expected = set()
+        for a, b in itertools.combinations(sets, 2):
+            shared = len(sets[a] & sets[b])
+            if min(len(sets[a]), len(sets[b])) >= 4 and shared >= least * len(sets[a] | sets[b]):
+                expected.add((a, b, shared))
+        found = {(r.a, r.b, r.shared) for r in similar_sets(frame, "owner", "member", 4, least).collect()}
+        assert found == expected and found
+
+
+def test_pairs_with_too_few_members_left_are_not_compared(spark):
+    # Of 9 members each, similar sets share 6. The first two share member 0 and may share all; with the
+    # third they meet at its place 4 only, so that at most 5 can be shared.
+    first = [(1, 9, 0, 0), (2, 9, 0, 0), (2, 9, 7, 4), (3, 9, 7, 4)]
+    found = possible_pairs(spark.createDataFrame(first, "owner long, size long, member long, place long"), 0.5)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 9, 9)]
+
+
 def test_dense_groups(spark, log):
     folder, rows = log
     partners = partner_sets(rows)
