@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from riskledger.operators import cycles
 from riskledger.operators.cycles import transfer_cycles
 from riskledger.operators.partner_sets import possible_pairs, similar_sets
 from riskledger.operators.risk_spread import spread_risk
@@ -143,6 +144,21 @@ def test_transfer_cycles(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_transfers_meet_by_numbers(spark, monkeypatch):
+    # Whole ids would make up most of what is shuffled.
+    joined, met = cycles._joined, []
+
+    def watched(first, then, *args):
+        met.extend([first.schema.simpleString(), then.schema.simpleString()])
+        return joined(first, then, *args)
+
+    monkeypatch.setattr(cycles, "_joined", watched)
+    rows = [("x" * 64, "y" * 64, 1, 10.0), ("y" * 64, "x" * 64, 2, 9.0)]
+    found = transfer_cycles(spark.createDataFrame(rows, "sender string, receiver string, moment long, amount double"))
+    assert [[tuple(e) for e in r.cycle] for r in found.collect()] == [rows]
+    assert met and not any("string" in schema for schema in met)
+
+
 def test_money_cycles(spark, log):
     folder, rows = log
     edges = set()
