@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.operators.numbering import kept_by_partner, numbered_pairs
+from riskledger.operators.link_blocks import BLOCK, MESSAGE, Blocks
+from riskledger.operators.numbering import numbered_pairs
 
 #: An account that is not flagged takes over this share of its partners' mean risk.
 PASSED_ON = 0.5
-#: Bounds this close give a risk that is at most 1% off.
-CLOSE_BOUNDS = 1.02
+#: Largest error of a risk, as a share of it.
+MAX_ERROR = 0.01
+#: Ends of links in one block, on average; one task holds them in memory.
+BLOCK_LINKS = 1_000_000
+#: Rounds after which the values are stored. A lost executor then costs few rounds, and plans stay short, as planning
+#: takes ever longer with each round.
+STORED_EVERY = 5
+
+
+def _round(blocks: Blocks, pace: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def step(block: pa.Table, messages: pa.Table) -> pa.Table:
+        return blocks.exchange(block, messages, PASSED_ON, pace)
+
+    return step
 
 
-def spread_risk(links: DataFrame, flagged: DataFrame) -> DataFrame:
+def spread_risk(links: DataFrame, flagged: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Risk of every account with a link.
 
     ``links`` has one row (a, b) for each transfer; direction doesn't matter, repeated rows count each time,
@@ -21,32 +40,41 @@ def spread_risk(links: DataFrame, flagged: DataFrame) -> DataFrame:
     is 1. Any other account has half the mean risk over all its links, and 0 if no chain of links leads to a
     flagged account. Returns acct, is_flagged, links and risk, which is at most 1% off.
 
-    Two bounds are kept for each account. Every round works both out anew from the partners' bounds, and
-    they close in on the one solution from below and above.
+    Every round works out all risks anew from the partners' values. The next values go beyond them, by the
+    Chebyshev method, which takes about half the rounds. It ends when risks and values hardly differ.
     """
     both = links.where("a != b").selectExpr("inline(array(struct(a acct, b partner), struct(b acct, a partner)))")
-    ends, ids = numbered_pairs(both)
-    dealings = ends.groupBy("acct", "partner").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    marked = ids.join(flagged, "acct").select(F.col("number").alias("acct"), F.lit(1).alias("is_flagged"))
-    accounts = dealings.groupBy("acct").agg(F.sum("n").alias("links")).join(marked, "acct", "left")
-    accounts = accounts.select("acct", F.coalesce("is_flagged", F.lit(0)).alias("is_flagged"), "links").checkpoint()
-    # Flagged accounts keep their risk, so nothing has to be added up for them.
-    open_dealings = kept_by_partner(dealings.join(accounts.where("is_flagged = 0").select("acct", "links"), "acct").select(
-        "acct", F.col("partner"), (F.col("n") / F.col("links") * PASSED_ON).alias("weight")
-    ))
-    fixed = accounts.where("is_flagged = 1").selectExpr("acct", "1D low", "1D high")
-    bounds = fixed.union(accounts.where("is_flagged = 0").selectExpr("acct", "0D", f"double({PASSED_ON})"))
-    reached, is_settled = -1, False
-    while True:
-        met = open_dealings.join(bounds.withColumnRenamed("acct", "partner"), "partner")
-        low, high = F.sum(F.col("weight") * F.col("low")), F.sum(F.col("weight") * F.col("high"))
-        # Once no further account is reached, the rest lie on no chain.
-        high = F.when(low > 0, high).otherwise(0.0) if is_settled else high
-        bounds = fixed.union(met.groupBy("acct").agg(low.alias("low"), high.alias("high"))).checkpoint()
-        state = bounds.where("low > 0").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("high") / F.col("low")).alias("ratio")).first()
-        if is_settled and (state["n"] == 0 or state["ratio"] <= CLOSE_BOUNDS):
+    ends, ids = numbered_pairs(both, F.count(F.lit(1)).alias("links"))
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = math.ceil((ids.agg(F.sum("links")).first()[0] or 1) / block_links)
+    # Fewer accounts than blocks can have so many links.
+    busy = sorted(ids.where(F.col("links") > block_links).select("number", "links").collect())
+    blocks = Blocks(n_blocks, *np.array(busy, "i8").reshape(-1, 2).T)
+    is_busy = [F.col(c).isin([r["number"] for r in busy]) for c in ("acct", "partner")]
+    marked = ids.join(flagged.withColumn("is_flagged", F.lit(True)), "acct", "left").withColumn("acct", F.col("number"))
+    marked = marked.where(F.col("is_flagged") | is_busy[0])
+    rows = ends.where(~is_busy[0] | is_busy[1]).select("acct", "partner", F.lit(False).alias("is_flagged")).union(
+        marked.select("acct", F.lit(None).cast("long"), F.coalesce("is_flagged", F.lit(False)))
+    )
+    dealt = rows.repartitionById(n_blocks, F.pmod("acct", F.lit(n_blocks)).cast("int")).mapInArrow(blocks.build, BLOCK)
+    # Stays in place from round to round.
+    held = dealt.repartition(tasks, "block").sortWithinPartitions("block").persist()
+    sent, pace = links.sparkSession.createDataFrame([], MESSAGE), 1.0
+    for n in count():
+        pair = held.groupBy("block").cogroup(sent.select("block", "source", "parts", "own").groupBy("block"))
+        following = pair.applyInArrow(_round(blocks, pace), MESSAGE)
+        following = following.checkpoint() if n % STORED_EVERY == STORED_EVERY - 1 else following.persist()
+        state = following.agg(F.max("gap").alias("gap"), F.min("least").alias("least")).first()
+        sent.unpersist()
+        sent = following
+        # What a difference adds to the risk of others halves with every step, and is never more than its share
+        # of their own: it counts in full for as many steps as the smallest value takes to reach from 1.
+        if state["gap"] is None or state["gap"] * (3 - math.log2(state["least"])) <= MAX_ERROR:
             break
-        reached, is_settled = state["n"], is_settled or state["n"] == reached
-    open_dealings.unpersist()
-    found = accounts.join(bounds, "acct").withColumnRenamed("acct", "number").join(ids, "number")
-    return found.select("acct", "is_flagged", "links", ((F.col("low") + F.col("high")) / 2).alias("risk"))
+        if n:
+            pace = 1 / (1 - PASSED_ON**2 * (pace / 4 if n > 1 else 1 / 2))
+    found = held.join(sent.where("block = source"), "block").selectExpr("inline(arrays_zip(accts, risk))")
+    found = found.toDF("number", "risk").checkpoint()
+    held.unpersist()
+    sent.unpersist()
+    return found.join(ids, "number").select("acct", F.when(F.col("risk") == 1, 1).otherwise(0).alias("is_flagged"), "links", "risk")

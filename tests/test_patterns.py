@@ -213,6 +213,45 @@ def test_risk_of_a_chain(spark):
     assert (found["x"], found["y"], len(found)) == (0, 0, size + 2)
 
 
+def test_risk_across_blocks(spark):
+    # Made-up transfers: two accounts that have more links than a block should hold, one of them flagged,
+    # accounts that send again and again, and a pair apart from the others.
+    draw = random.Random(8)
+    links = [(draw.randrange(2, 90), draw.choice([0, 0, 1, *range(2, 90)])) for _ in range(900)] + [(0, 1)] * 7
+    links += [(n, n + 1) for n in range(89, 110)] + [(200, 201)]
+    size, marked = 202, [1, 5, 60, 150]
+    counts = np.zeros((size, size))
+    for a, b in links:
+        if a != b:
+            counts[a, b] += 1
+            counts[b, a] += 1
+    total = counts.sum(1)
+    matrix = np.eye(size) - 0.5 * counts / np.maximum(total, 1)[:, None]
+    matrix[marked] = np.eye(size)[marked]
+    exact = np.linalg.solve(matrix, np.isin(np.arange(size), marked).astype(float))
+    frame = spark.createDataFrame([(str(a), str(b)) for a, b in links], "a string, b string")
+    flagged = spark.createDataFrame([(str(n),) for n in marked], "acct string")
+    found = {int(r.acct): r for r in spread_risk(frame, flagged, block_links=150).collect()}
+    assert sorted(found) == np.flatnonzero(total).tolist()
+    for n, r in found.items():
+        assert (r.is_flagged, r.links) == (int(n in marked), total[n])
+        assert r.risk == pytest.approx(exact[n], rel=0.01)
+    assert found[200].risk == found[201].risk == 0
+
+
+def test_rounds_store_little(spark):
+    # Storing every account's risk in every round took some 700 bytes an account.
+    def stored() -> int:
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    draw, size = random.Random(4), 20_000
+    links = [(str(n), str(draw.randrange(size))) for n in range(size) for _ in range(3)]
+    frame, before = spark.createDataFrame(links, "a string, b string"), stored()
+    assert spread_risk(frame, spark.createDataFrame([("7",)], "acct string")).count() == size
+    assert stored() - before < 200 * size
+
+
 def partner_sets(rows: list[dict]) -> dict[str, set]:
     partners = defaultdict(set)
     for r in rows:
